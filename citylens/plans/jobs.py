@@ -16,7 +16,11 @@ from citylens.functions.people import REPORT_DATE
 from citylens.operators import demographics as demo
 from citylens.operators import extremes as ext
 from citylens.operators import price_stats as ps
-from citylens.plans.reports import build_reports, run_all_reports, run_staged_reports
+from citylens.operators import profiles as prof
+from citylens.operators import quality as qual
+from citylens.operators import ranking as rk
+from citylens.operators import sketches as sk
+from citylens.plans.reports import run_all_reports, run_staged_reports
 from citylens.sources.reports import scratch_dir, write_report
 from citylens.sources.tables import Tables, load_table
 
@@ -146,3 +150,169 @@ def watchlist_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """How widely each watchlist product is observed, and whether the catalogue knows it."""
     t = Tables.from_dir(spark, base_dir)
     return ps.watchlist_coverage(t.price, t.watchlist, t.product)
+
+
+def _users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load_table(spark, base_dir, "demography")
+
+
+def _price(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load_table(spark, base_dir, "price")
+
+
+def users_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile rows per country, with the country's clean name."""
+    return prof.users_by_country(_users(spark, base_dir), load_table(spark, base_dir, "countries"))
+
+
+def users_by_region_gender(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile rows per login region split into men, women and others."""
+    return prof.users_by_region_gender(_users(spark, base_dir))
+
+
+def user_age_histogram_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile rows per city and age in years."""
+    return prof.user_age_histogram_by_city(_users(spark, base_dir))
+
+
+def registrations_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registrations per calendar month."""
+    return prof.registrations_by_month(_users(spark, base_dir))
+
+
+def age_band_gender_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile rows by age band and gender with subtotals and a total."""
+    return prof.age_band_gender_rollup(_users(spark, base_dir))
+
+
+def top_cities_by_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten profile cities with the most rows, ties kept."""
+    return prof.top_cities_by_users(_users(spark, base_dir))
+
+
+def distinct_user_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Profile rows without exact repeats, written as a Parquet table that later jobs read."""
+    path = out_dir or scratch_dir(spark, "distinct_user_profiles")
+    prof.distinct_user_profiles(_users(spark, base_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def duplicate_user_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User ids with several profile rows, separating repeats from conflicting versions."""
+    return prof.duplicate_user_ids(_users(spark, base_dir))
+
+
+def unmapped_user_cities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile city ids missing from the crosswalk."""
+    return prof.unmapped_user_cities(_users(spark, base_dir), load_table(spark, base_dir, "rs_city"))
+
+
+def users_with_survey_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every profile row with its survey city id and name."""
+    t = Tables.from_dir(spark, base_dir)
+    return prof.users_with_survey_city(t.users, t.crosswalk, t.city)
+
+
+def price_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row quality profile of the price observations."""
+    t = Tables.from_dir(spark, base_dir)
+    return qual.price_quality_summary(t.price, t.city, t.product)
+
+
+def demography_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row quality profile of the profile rows."""
+    t = Tables.from_dir(spark, base_dir)
+    return qual.demography_quality_summary(t.users, t.crosswalk)
+
+
+def crosswalk_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crosswalk ids with several counterparts."""
+    return qual.crosswalk_conflicts(load_table(spark, base_dir, "rs_city"))
+
+
+def orphan_price_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price-row ids unknown to the city or product tables."""
+    t = Tables.from_dir(spark, base_dir)
+    return qual.orphan_price_ids(t.price, t.city, t.product)
+
+
+def product_id_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue ids listed under several names."""
+    return qual.product_id_conflicts(load_table(spark, base_dir, "product"))
+
+
+def enriched_price_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every price row with city and product names."""
+    t = Tables.from_dir(spark, base_dir)
+    return qual.enriched_price_observations(t.price, t.city, t.product)
+
+
+def normalized_city_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """City rows with canonical names and a changed flag."""
+    return qual.normalized_city_names(load_table(spark, base_dir, "city"))
+
+
+def city_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Canonical city names shared by several city ids."""
+    return qual.city_name_collisions(load_table(spark, base_dir, "city"))
+
+
+def approx_price_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate price quartiles per product."""
+    return sk.approx_price_quartiles(_price(spark, base_dir))
+
+
+def approx_distinct_users_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct users per profile city."""
+    return sk.approx_distinct_users_per_city(_users(spark, base_dir))
+
+
+def approx_distinct_products_per_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct products per survey city."""
+    return sk.approx_distinct_products_per_city(_price(spark, base_dir))
+
+
+def approx_median_age_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median age per profile city."""
+    return sk.approx_median_age_by_city(_users(spark, base_dir))
+
+
+def frequent_products_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products making up at least one percent of the price rows."""
+    return sk.frequent_products(_price(spark, base_dir))
+
+
+def top_products_by_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty most observed products, ties kept."""
+    return sk.top_products_by_observations(_price(spark, base_dir))
+
+
+def price_sample_by_city(spark: SparkSession, base_dir: str, fraction: float = 0.01,
+                         seed: int = 42) -> DataFrame:
+    """A one-percent Bernoulli sample of the price rows."""
+    return sk.price_sample_by_city(_price(spark, base_dir), fraction, seed)
+
+
+def price_histogram_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order-of-magnitude histogram of each product's prices."""
+    return sk.price_histogram_by_product(_price(spark, base_dir))
+
+
+def product_price_median(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact median price per product."""
+    return rk.product_price_median(_price(spark, base_dir))
+
+
+def price_percent_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Percent rank of every price row within its product."""
+    return rk.price_percent_rank(_price(spark, base_dir))
+
+
+def price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price rows more than ten times off their product's median."""
+    return rk.price_outliers(_price(spark, base_dir))
+
+
+def product_price_rank_in_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dense rank of products by mean price within each city."""
+    return rk.product_price_rank_in_city(_price(spark, base_dir))
