@@ -59,6 +59,22 @@ JOIN women ON women.city_name IS NOT DISTINCT FROM g.city_name
           AND women.matched IS NOT DISTINCT FROM g.matched
 """
 
+USER_AGES_SQL = f"SELECT user_id, city_id, ({AGE_SQL})::INT AS age FROM demography"
+
+CITY_DEMOGRAPHY_ALL_CITIES_SQL = f"""
+WITH ids AS (SELECT DISTINCT city_id FROM city WHERE city_id IS NOT NULL),
+l AS (SELECT DISTINCT rs_city_id, ok_city_id FROM rs_city
+      WHERE rs_city_id IS NOT NULL AND ok_city_id IS NOT NULL),
+u AS (SELECT l.rs_city_id, {AGE_SQL} AS age, d.gender FROM l JOIN demography d ON d.city_id = l.ok_city_id),
+g AS (SELECT ids.city_id, count(u.rs_city_id) AS n, sum(u.age) AS s, count(u.age) AS a,
+             count(*) FILTER (WHERE u.gender = 1) AS men, count(*) FILTER (WHERE u.gender = 2) AS women
+      FROM ids LEFT JOIN u ON u.rs_city_id = ids.city_id GROUP BY ids.city_id)
+SELECT city_id, n::BIGINT AS user_cnt, {_ratio_sql("s", "a")} AS age_avg,
+       men::BIGINT AS men_cnt, women::BIGINT AS women_cnt,
+       {_ratio_sql("men", "n")} AS men_share, {_ratio_sql("women", "n")} AS women_share
+FROM g
+"""
+
 
 def user_ages(users: DataFrame, as_of: dt.date | str = REPORT_DATE) -> DataFrame:
     """Every profile row with its user id, city id and age in years as of ``as_of``."""

@@ -45,6 +45,84 @@ SELECT DISTINCT fp.city_id FROM fp JOIN ps ON fp.product_id = ps.product_id
 WHERE ps.price_avg IS NOT NULL AND fp.price < ps.price_avg
 """
 
+_MEAN_SQL = "(sign(units) * ((abs(units) * 2 + n * 10000) // (2 * n * 10000)) / 100.0)::DOUBLE"
+_UNITS_SQL = "CAST(sum(CAST(price AS DECIMAL(38,6))) * 1000000 AS HUGEINT)"
+
+PRICE_STAT_ALL_PRODUCTS_SQL = f"""
+WITH a AS (SELECT product_id,
+                  count(price) FILTER (WHERE NOT isnan(price) AND NOT isinf(price)) AS n,
+                  min(price) FILTER (WHERE NOT isnan(price) AND NOT isinf(price)) AS lo,
+                  max(price) FILTER (WHERE NOT isnan(price) AND NOT isinf(price)) AS hi,
+                  CAST(sum(CAST(CASE WHEN NOT isnan(price) AND NOT isinf(price) THEN price END
+                                AS DECIMAL(38,6))) * 1000000 AS HUGEINT) AS units
+           FROM price WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT product_id, n::BIGINT AS obs_cnt,
+       round(CAST(lo AS DECIMAL(38,6)), 2)::DOUBLE AS min_price,
+       round(CAST(hi AS DECIMAL(38,6)), 2)::DOUBLE AS max_price,
+       CASE WHEN n > 0 THEN {_MEAN_SQL} END AS price_avg
+FROM a
+"""
+
+PRODUCT_CITY_PRICE_STAT_SQL = f"""
+WITH a AS (SELECT product_id, city_id, count(*) AS n, min(price) AS lo, max(price) AS hi,
+                  {_UNITS_SQL} AS units
+           FROM ({FINITE_PRICE_SQL}) WHERE product_id IS NOT NULL AND city_id IS NOT NULL
+           GROUP BY product_id, city_id)
+SELECT product_id, city_id, n::BIGINT AS obs_cnt,
+       round(CAST(lo AS DECIMAL(38,6)), 2)::DOUBLE AS min_price,
+       round(CAST(hi AS DECIMAL(38,6)), 2)::DOUBLE AS max_price,
+       {_MEAN_SQL} AS price_avg
+FROM a
+"""
+
+CITY_CHEAP_PRODUCT_COUNTS_SQL = f"""
+WITH ps AS ({PRICE_STAT_SQL}),
+fp AS (SELECT * FROM ({FINITE_PRICE_SQL}) WHERE city_id IS NOT NULL
+       AND product_id IN (SELECT product_id FROM products_for_stat)),
+c AS (SELECT fp.city_id, count(DISTINCT fp.product_id) FILTER (WHERE fp.price < ps.price_avg) AS cheap,
+             count(DISTINCT fp.product_id) AS priced
+      FROM fp LEFT JOIN ps ON ps.product_id = fp.product_id GROUP BY fp.city_id)
+SELECT city_id, cheap::BIGINT AS cheap_product_cnt, priced::BIGINT AS priced_product_cnt
+FROM c WHERE cheap > 0
+"""
+
+CHEAPEST_CITIES_PER_PRODUCT_SQL = f"""
+WITH fp AS (SELECT * FROM ({FINITE_PRICE_SQL}) WHERE city_id IS NOT NULL
+            AND product_id IN (SELECT product_id FROM products_for_stat)),
+m AS (SELECT product_id, min(price) AS min_price FROM fp GROUP BY product_id)
+SELECT DISTINCT fp.product_id, fp.city_id, m.min_price
+FROM fp JOIN m ON fp.product_id = m.product_id AND fp.price = m.min_price
+"""
+
+PRODUCT_PRICE_DISPERSION_SQL = f"""
+SELECT product_id, count(*)::BIGINT AS obs_cnt, avg(price) AS mean_price,
+       CASE WHEN count(*) > 1 THEN stddev_samp(price) END AS std_price,
+       CASE WHEN count(*) > 1 AND avg(price) <> 0 THEN stddev_samp(price) / avg(price) END AS cv
+FROM ({FINITE_PRICE_SQL}) WHERE product_id IS NOT NULL GROUP BY product_id
+"""
+
+CITY_BASKET_COST_SQL = f"""
+WITH fp AS (SELECT * FROM ({FINITE_PRICE_SQL}) WHERE city_id IS NOT NULL
+            AND product_id IN (SELECT product_id FROM products_for_stat)),
+u AS (SELECT city_id, product_id, count(*) AS n, {_UNITS_SQL} AS units FROM fp GROUP BY 1, 2),
+m AS (SELECT city_id, sign(units) * ((abs(units) * 10000000000000) // n) AS mean19 FROM u),
+s AS (SELECT city_id, count(*) AS priced, sum(mean19) AS total FROM m GROUP BY city_id),
+r AS (SELECT city_id, priced, sign(total) * ((abs(total) * 2 + 10000000) // 20000000) AS total12 FROM s),
+w AS (SELECT count(DISTINCT product_id) AS k FROM products_for_stat)
+SELECT city_id, priced::BIGINT AS priced_cnt,
+       (sign(total12) * ((abs(total12) * 2 + 10000000000) // 20000000000) / 100.0)::DOUBLE AS basket_cost,
+       priced = (SELECT k FROM w) AS complete
+FROM r
+"""
+
+WATCHLIST_COVERAGE_SQL = f"""
+WITH w AS (SELECT DISTINCT product_id FROM products_for_stat WHERE product_id IS NOT NULL),
+fp AS ({FINITE_PRICE_SQL})
+SELECT w.product_id, count(fp.price)::BIGINT AS obs_cnt, count(DISTINCT fp.city_id)::BIGINT AS city_cnt,
+       w.product_id IN (SELECT product_id FROM product WHERE product_id IS NOT NULL) AS in_catalogue
+FROM w LEFT JOIN fp ON fp.product_id = w.product_id GROUP BY w.product_id
+"""
+
 
 def price_summary(price: DataFrame, keys: list[str]) -> DataFrame:
     """Per ``keys``: count, min, max and exact decimal sum of finite prices.
@@ -175,8 +253,10 @@ def product_price_dispersion(price: DataFrame) -> DataFrame:
 def city_basket_cost(price: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Cost of the watchlist basket per city from the city's exact mean price of each product.
 
-    ``basket_cost`` sums the unrounded per-product means (decimal division
-    keeps 14 places) and rounds the sum half away from zero to 2 decimals.
+    ``basket_cost`` sums the per-product means, each a decimal quotient with 19
+    places, rounds the sum to 12 places (which restores a sum that is exactly
+    on a half cent, as three-decimal prices often give) and then half away from
+    zero to 2 decimals.
     ``complete`` tells whether every distinct watchlist id is priced there.
     """
     ids_all = watchlist.where(F.col("product_id").isNotNull()).select("product_id").distinct()
@@ -185,12 +265,12 @@ def city_basket_cost(price: DataFrame, watchlist: DataFrame) -> DataFrame:
          .where(F.col("city_id").isNotNull() & F.col("price").isNotNull())
          .join(ids, "product_id", "left_semi"))
     means = (p.groupBy("city_id", "product_id")
-              .agg(F.sum(as_decimal("price")).cast("decimal(30,6)").alias("total"),
-                   F.count("*").cast("decimal(10,0)").alias("n"))
+              .agg(F.sum(as_decimal("price")).cast("decimal(24,6)").alias("total"),
+                   F.count("*").cast("decimal(12,0)").alias("n"))
               .select("city_id", (F.col("total") / F.col("n")).alias("mean")))
     basket = means.groupBy("city_id").agg(
         F.count("*").alias("priced_cnt"),
-        F.round(F.sum("mean"), 2).cast("double").alias("basket_cost"))
+        F.round(F.round(F.sum("mean"), 12), 2).cast("double").alias("basket_cost"))
     n_ids = ids_all.agg(F.count("*").alias("n_ids"))
     return basket.select(
         "city_id", "priced_cnt", "basket_cost",
