@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from citylens.functions.people import REPORT_DATE
 from citylens.operators import demographics as demo
 from citylens.operators import extremes as ext
+from citylens.operators import price_lines as pl
 from citylens.operators import price_stats as ps
 from citylens.operators import profiles as prof
 from citylens.operators import quality as qual
@@ -316,3 +317,43 @@ def price_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_price_rank_in_city(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dense rank of products by mean price within each city."""
     return rk.product_price_rank_in_city(_price(spark, base_dir))
+
+
+def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load_table(spark, base_dir, "price_lines")
+
+
+def ingest_price_lines(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Parse the raw price lines into a stored price table and a quarantine; returns the stored rows."""
+    store = store_dir or scratch_dir(spark, "ingest")
+    return pl.ingest_price_lines(spark, _lines(spark, base_dir), store)
+
+
+def quarantine_price_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw price lines that fail to parse."""
+    return pl.quarantine_price_lines(_lines(spark, base_dir))
+
+
+def late_price_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price lines that landed a day or more after their file's delivery date."""
+    return pl.late_price_lines(_lines(spark, base_dir))
+
+
+def price_lines_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivered file: lines, valid lines, landing times and greatest line number."""
+    return pl.price_lines_file_summary(_lines(spark, base_dir))
+
+
+def refresh_price_stat_with_lines(spark: SparkSession, base_dir: str, store_dir: str | None = None,
+                                  out_dir: str | None = None) -> DataFrame:
+    """Report 1 over the price table merged with the delivered lines, merged once by line id.
+
+    The delivery is merged into a line store keyed by ``line_id`` (a second
+    merge of the same lines adds nothing), then report 1 is rewritten.
+    """
+    t = Tables.from_dir(spark, base_dir)
+    store = store_dir or scratch_dir(spark, "line_store")
+    stored = pl.ingest_price_lines(spark, _lines(spark, base_dir), store)
+    report = ps.price_stat(pl.merged_observations(t.price, stored), t.watchlist).checkpoint()
+    write_report(report, out_dir or f"{store}/price_stat")
+    return report
