@@ -24,6 +24,7 @@ from citylens.operators import sketches as sk
 from citylens.plans.reports import run_all_reports, run_staged_reports
 from citylens.sources.reports import scratch_dir, write_report
 from citylens.sources.tables import Tables, load_table
+from citylens.streaming import jobs as st
 
 
 def _report1(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -357,3 +358,54 @@ def refresh_price_stat_with_lines(spark: SparkSession, base_dir: str, store_dir:
     report = ps.price_stat(pl.merged_observations(t.price, stored), t.watchlist).checkpoint()
     write_report(report, out_dir or f"{store}/price_stat")
     return report
+
+
+def streaming_price_stat(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Report 1 kept current while price rows stream in; returns the result after all rows arrived."""
+    work = work_dir or scratch_dir(spark, "stream_price_stat")
+    prices = st.table_stream(spark, base_dir, "price")
+    return st.price_stat_stream(spark, prices, load_table(spark, base_dir, "products_for_stat"), work)
+
+
+def streaming_price_lines_ingest(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Raw price lines parsed as they land; returns the appended price rows."""
+    work = work_dir or scratch_dir(spark, "stream_ingest")
+    return st.price_lines_ingest_stream(spark, st.table_stream(spark, base_dir, "price_lines"), work)
+
+
+def streaming_user_counts_by_city(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Running users, men and women per profile city."""
+    work = work_dir or scratch_dir(spark, "stream_city_users")
+    return st.user_counts_by_city_stream(spark, st.table_stream(spark, base_dir, "demography"), work)
+
+
+def streaming_registrations_by_day(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Daily registrations kept current, late rows included."""
+    work = work_dir or scratch_dir(spark, "stream_registrations")
+    return st.registrations_by_day_stream(spark, st.table_stream(spark, base_dir, "demography"), work)
+
+
+def streaming_price_lines_dedup(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Distinct valid line texts with the least line id carrying each."""
+    work = work_dir or scratch_dir(spark, "stream_dedup")
+    return st.price_lines_dedup_stream(spark, st.table_stream(spark, base_dir, "price_lines"), work)
+
+
+def streaming_late_line_monitor(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Lines flagged as they stream in when they land a day or more late."""
+    work = work_dir or scratch_dir(spark, "stream_late")
+    return st.late_line_monitor_stream(spark, st.table_stream(spark, base_dir, "price_lines"), work)
+
+
+def streaming_daily_lines_with_watermark(spark: SparkSession, base_dir: str,
+                                         work_dir: str | None = None) -> DataFrame:
+    """Valid lines per landing day, each day final after a bounded wait."""
+    work = work_dir or scratch_dir(spark, "stream_daily")
+    return st.daily_valid_lines_with_watermark(spark, st.table_stream(spark, base_dir, "price_lines"), work)
+
+
+def streaming_below_mean_alerts(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Watchlist prices that arrive below their product's running mean."""
+    work = work_dir or scratch_dir(spark, "stream_alerts")
+    prices = st.table_stream(spark, base_dir, "price")
+    return st.below_mean_alerts_stream(spark, prices, load_table(spark, base_dir, "products_for_stat"), work)
