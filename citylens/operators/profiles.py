@@ -206,3 +206,34 @@ def users_by_country(users: DataFrame, countries: DataFrame) -> DataFrame:
     names = sized_broadcast(country_names(countries, empty_as_null=False)
                             .select("country_id", "country_name"))
     return counts.join(names, "country_id", "left").select("country_id", "country_name", "user_cnt")
+
+
+def merge_profiles(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Upsert a profile snapshot into a stored one: one current row per non-NULL user id.
+
+    A user's row from ``updates`` replaces the stored one; within one side the
+    row with the latest ``create_date`` wins, and remaining ties go to the
+    greatest of the other columns, so the result does not depend on row order.
+    The choice is a grouped ``max`` over a struct, combined map-side, so a user
+    with many versions never gathers them in one place.
+    """
+    cols = [c for c in users_columns() if c != "user_id"]
+    tagged = (stored.select(F.lit(0).alias("_side"), *users_columns())
+              .unionByName(updates.select(F.lit(1).alias("_side"), *users_columns())))
+    best = (tagged.where(F.col("user_id").isNotNull())
+            .groupBy("user_id")
+            .agg(F.max(F.struct("_side", "create_date", *[c for c in cols if c != "create_date"]))
+                 .alias("_row")))
+    return best.select("user_id", *[F.col(f"_row.{c}").alias(c) for c in cols]) \
+        .select(*users_columns())
+
+
+def users_columns() -> list[str]:
+    """Profile columns in table order."""
+    return ["user_id", "create_date", "birth_date", "gender", "country_id", "city_id", "login_region"]
+
+
+def city_users_and_prices(city_profile: DataFrame, basket: DataFrame) -> DataFrame:
+    """Per survey city: its user profile summary beside its watchlist basket cost."""
+    return (city_profile.select("city_id", "user_cnt", "age_avg", "men_share", "women_share")
+            .join(basket.select("city_id", "priced_cnt", "basket_cost"), "city_id", "left"))

@@ -9,12 +9,17 @@ directory, the shared storage of the cluster.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from citylens.functions.people import REPORT_DATE
+from citylens.functions.people import REPORT_DATE, epoch_day
 from citylens.operators import demographics as demo
 from citylens.operators import extremes as ext
+from citylens.operators import graph
+from citylens.operators import models
+from citylens.operators import price_index as pidx
 from citylens.operators import price_lines as pl
 from citylens.operators import price_stats as ps
 from citylens.operators import profiles as prof
@@ -26,6 +31,8 @@ from citylens.sources.reports import scratch_dir, write_report
 from citylens.sources.tables import Tables, load_table
 from citylens.streaming import jobs as st
 
+_log = logging.getLogger(__name__)
+
 
 def _report1(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables.from_dir(spark, base_dir)
@@ -409,3 +416,70 @@ def streaming_below_mean_alerts(spark: SparkSession, base_dir: str, work_dir: st
     work = work_dir or scratch_dir(spark, "stream_alerts")
     prices = st.table_stream(spark, base_dir, "price")
     return st.below_mean_alerts_stream(spark, prices, load_table(spark, base_dir, "products_for_stat"), work)
+
+
+def city_id_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crosswalk ids grouped into linked components."""
+    return graph.city_id_components(load_table(spark, base_dir, "rs_city"))
+
+
+def city_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price level per survey city from the two-way fit of log prices."""
+    return pidx.city_price_index(_price(spark, base_dir))
+
+
+def price_level_correlation_with_age(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation between a city's mean user age and its price level."""
+    t = Tables.from_dir(spark, base_dir)
+    ages = demo.city_mean_age_unrounded(t.city, t.crosswalk, t.users)
+    return pidx.price_level_correlation_with_age(ages, pidx.city_price_index(t.price))
+
+
+def gender_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted gender for profiles without one; logs the held-out accuracy."""
+    result = models.gender_classifier(_users(spark, base_dir))
+    _log.info("gender classifier: %s", result.metrics)
+    return result.predictions
+
+
+def missing_price_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Imputed prices for rows with a missing or unusable price; logs held-out errors."""
+    result = models.price_imputation(_price(spark, base_dir))
+    _log.info("price imputation: %s", result.metrics)
+    return result.predictions
+
+
+def price_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every price row scored for how unusual it is for its product and city."""
+    return models.price_anomaly_scores(_price(spark, base_dir))
+
+
+def city_price_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cities clustered by their watchlist price profiles."""
+    t = Tables.from_dir(spark, base_dir)
+    return models.city_price_clusters(t.price, t.watchlist)
+
+
+def user_profile_upsert(spark: SparkSession, base_dir: str, table_dir: str | None = None,
+                        as_of: dt.date | str = REPORT_DATE) -> DataFrame:
+    """Store the profiles registered by ``as_of``, then upsert the later registrations into them.
+
+    The stored table is written first; the merge result is written as the next
+    version of the table and returned.
+    """
+    users = _users(spark, base_dir)
+    cutoff = (epoch_day(as_of) + 1) * 86_400_000
+    root = table_dir or scratch_dir(spark, "profiles")
+    stored = users.where(F.col("create_date") < cutoff)
+    updates = users.where(~(F.col("create_date") < cutoff) | F.col("create_date").isNull())
+    prof.merge_profiles(stored, stored.limit(0)).write.mode("overwrite").parquet(f"{root}/v1")
+    current = prof.merge_profiles(spark.read.parquet(f"{root}/v1"), updates)
+    current.write.mode("overwrite").parquet(f"{root}/v2")
+    return spark.read.parquet(f"{root}/v2")
+
+
+def city_users_and_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per survey city: profile summary beside its basket cost."""
+    t = Tables.from_dir(spark, base_dir)
+    profile = demo.city_demography_all_cities(t.city, t.crosswalk, t.users)
+    return prof.city_users_and_prices(profile, ps.city_basket_cost(t.price, t.watchlist))
