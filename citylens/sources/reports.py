@@ -66,3 +66,13 @@ def path_has_output(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
     return bool(marker.getFileSystem(conf).exists(marker))
+
+
+def scan_price_stat(spark: SparkSession, path: str) -> DataFrame:
+    """Report 1 read back from its file."""
+    return read_report(spark, path, "price_stat")
+
+
+def scan_ok_dem(spark: SparkSession, path: str) -> DataFrame:
+    """Report 2 read back from its file."""
+    return read_report(spark, path, "ok_dem")

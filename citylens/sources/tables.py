@@ -64,3 +64,38 @@ class Tables:
             crosswalk=load_table(spark, base_dir, "rs_city"),
             users=load_table(spark, base_dir, "demography"),
         )
+
+
+def scan_watchlist(spark: SparkSession, path: str) -> DataFrame:
+    """The tab-separated watchlist of product ids to report on."""
+    return read_delimited(spark, path, "products_for_stat")
+
+
+def scan_prices(spark: SparkSession, path: str) -> DataFrame:
+    """';'-separated price observations ``city_id;product_id;price``; bad fields become NULL."""
+    return read_delimited(spark, path, "price")
+
+
+def scan_crosswalk(spark: SparkSession, path: str) -> DataFrame:
+    """The tab-separated crosswalk ``ok_city_id, rs_city_id`` between the two city-id spaces."""
+    return read_delimited(spark, path, "rs_city")
+
+
+def scan_cities(spark: SparkSession, path: str) -> DataFrame:
+    """';'-separated survey city names ``city_name;city_id``."""
+    return read_delimited(spark, path, "city")
+
+
+def scan_users(spark: SparkSession, path: str) -> DataFrame:
+    """Tab-separated user profiles."""
+    return read_delimited(spark, path, "demography")
+
+
+def scan_products(spark: SparkSession, path: str) -> DataFrame:
+    """';'-separated product names ``product_name;product_id``."""
+    return read_delimited(spark, path, "product")
+
+
+def scan_countries(spark: SparkSession, path: str) -> DataFrame:
+    """','-separated country names ``country_id,country_name``."""
+    return read_delimited(spark, path, "countries")
