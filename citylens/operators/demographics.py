@@ -126,14 +126,14 @@ def city_demographics(mapped: DataFrame, users: DataFrame,
       gender 1 and 2, not multiplied by repeated crosswalk rows.
     * Shares divide by ``user_cnt`` and are NULL when it is 0.
 
-    Plan: profiles are aggregated per city id once, restricted (semi join) to the
-    ids the mapping needs, and left-joined from the small mapping; the final
-    group merges pairs that share a name and a matched id.
+    Plan: profiles are scanned once and aggregated per city id (a map-side
+    combine, so the shuffle carries one row per city and task); the small
+    mapping is left-joined to that aggregate and a final group merges pairs
+    that share a name and a matched id.  Aggregating every city costs the same
+    scan as filtering first and keeps the mapping's plan from being computed
+    twice.
     """
-    needed = F.broadcast(mapped.where(F.col("ok_city_id").isNotNull())
-                         .select(F.col("ok_city_id").alias("city_id")).distinct())
-    per_city = (users_per_city(users.join(needed, "city_id", "left_semi"), as_of)
-                .withColumnRenamed("city_id", "matched_id"))
+    per_city = users_per_city(users, as_of).withColumnRenamed("city_id", "matched_id")
     pairs = mapped.select("ok_city_id", "city_name")
     joined = pairs.join(per_city, pairs["ok_city_id"] == per_city["matched_id"], "left")
     named = F.col("city_name").isNotNull()

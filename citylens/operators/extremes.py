@@ -89,29 +89,32 @@ def city_price_extremes(names: DataFrame, city: DataFrame, price: DataFrame) ->
     rows, product ids possibly NULL (such rows do not set bounds but can match
     them).
 
-    Plan: the pairs are few (bounded by the city dimension) and broadcast.  One
-    aggregate finds the bounds, one broadcast join fetches the rows at either
-    bound, and each side is reduced to (product id, multiplicity) before the two
-    sides are paired per city, so the pairing works on distinct product ids and
-    the multiplicities are expanded only in the output.
+    Plan: the pairs are few (bounded by the city dimension) and broadcast into
+    a semi join that filters the price scan.  The chosen cities' prices are
+    collapsed once into distinct (city, product, price) values with their
+    multiplicity, a partial aggregate, so a hot city is combined map-side; the
+    bounds and the values at either bound both come from that one aggregate
+    (its shuffle is reused).  Each side is kept as (product id, multiplicity)
+    and the multiplicities are expanded only in the output.
     """
     chosen = names.where(F.col("city_name").isNotNull()).select("city_name").distinct()
     pairs = (sized_broadcast(city.select("city_name", "city_id").where(F.col("city_id").isNotNull()))
              .join(F.broadcast(chosen), "city_name")
              .distinct())
     ids = pairs.select("city_id").distinct()
-    p = (price.where(F.col("city_id").isNotNull())
-         .select("city_id", "product_id", finite("price").alias("price"))
-         .where(F.col("price").isNotNull())
-         .join(F.broadcast(ids), "city_id", "left_semi"))
-    bounds = (p.where(F.col("product_id").isNotNull())
+    values = (price.where(F.col("city_id").isNotNull())
+              .select("city_id", "product_id", finite("price").alias("price"))
+              .where(F.col("price").isNotNull())
+              .join(F.broadcast(ids), "city_id", "left_semi")
+              .groupBy("city_id", "product_id", "price").agg(F.count("*").alias("cnt")))
+    bounds = (values.where(F.col("product_id").isNotNull())
               .groupBy("city_id")
               .agg(F.min("price").alias("lo"), F.max("price").alias("hi")))
-    at_bound = (p.join(F.broadcast(bounds), "city_id")
-                .where((F.col("price") == F.col("lo")) | (F.col("price") == F.col("hi"))))
-    sides = (at_bound.groupBy("city_id", "product_id", "lo", "hi")
-             .agg(F.count_if(F.col("price") == F.col("lo")).alias("lo_n"),
-                  F.count_if(F.col("price") == F.col("hi")).alias("hi_n")))
+    sides = (values.join(F.broadcast(bounds), "city_id")
+             .where((F.col("price") == F.col("lo")) | (F.col("price") == F.col("hi")))
+             .select("city_id", "product_id", "lo", "hi",
+                     F.when(F.col("price") == F.col("lo"), F.col("cnt")).otherwise(0).alias("lo_n"),
+                     F.when(F.col("price") == F.col("hi"), F.col("cnt")).otherwise(0).alias("hi_n")))
     low = sides.where(F.col("lo_n") > 0).select(
         "city_id", "lo", "hi", F.col("product_id").alias("min_product_id"), "lo_n")
     high = sides.where(F.col("hi_n") > 0).select(

@@ -18,6 +18,10 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, each time it is asked, so
+    the bound holds for the data as it is now.
+    """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

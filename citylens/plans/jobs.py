@@ -101,13 +101,13 @@ def survey_city_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extreme_cities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Report-2 rows holding an age or gender-share extreme, with flags."""
-    return ext.extreme_cities(_report2(spark, base_dir))
+    return ext.extreme_cities(_report2(spark, base_dir).checkpoint())
 
 
 def city_price_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cheapest and dearest product-id pairs in the extreme cities, before names."""
     t = Tables.from_dir(spark, base_dir)
-    chosen = ext.extreme_cities(_report2(spark, base_dir)).select("city_name")
+    chosen = ext.extreme_cities(_report2(spark, base_dir).checkpoint()).select("city_name")
     return ext.city_price_extremes(chosen, t.city, t.price)
 
 
