@@ -126,7 +126,8 @@ def price_level_correlation_with_age(city_ages: DataFrame, index: DataFrame) ->
     both = (city_ages.join(index, "city_id")
             .where(F.col("age_avg").isNotNull() & F.col("price_index").isNotNull())
             .select(F.col("age_avg").cast("double").alias("x"), F.log("price_index").alias("y")))
-    agg = both.agg(F.count("*").alias("city_cnt"), F.corr("x", "y").alias("corr"),
+    agg = both.agg(F.count("*").alias("city_cnt"), F.covar_samp("x", "y").alias("cov"),
                    F.var_samp("x").alias("vx"), F.var_samp("y").alias("vy"))
     ok = (F.col("city_cnt") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    return agg.select("city_cnt", F.when(ok, F.col("corr")).alias("correlation"))
+    corr = F.try_divide(F.col("cov"), F.sqrt(F.col("vx") * F.col("vy")))
+    return agg.select("city_cnt", F.when(ok, corr).alias("correlation"))

@@ -66,7 +66,7 @@ FROM r
 def value_ranks(df: DataFrame, key: str, value: str) -> DataFrame:
     """Per distinct ``(key, value)``: ``cnt`` rows, ``below`` rows of the key with a smaller value, ``n`` rows of the key.
 
-    NULL values should be removed by the caller.
+    A NULL key is a group of its own; NULL values should be removed by the caller.
     """
     distinct = df.groupBy(key, value).agg(F.count("*").alias("cnt"))
     tagged = (distinct.repartitionByRange(key, value)
@@ -75,13 +75,14 @@ def value_ranks(df: DataFrame, key: str, value: str) -> DataFrame:
     parts = tagged.groupBy(key, "_part").agg(F.sum("cnt").alias("_part_cnt"))
     by_part = Window.partitionBy(key).orderBy("_part")
     offsets = parts.select(
-        key, "_part",
+        F.col(key).alias("_key"), F.col("_part").alias("_opart"),
         (F.sum("_part_cnt").over(by_part) - F.col("_part_cnt")).alias("_before"),
         F.sum("_part_cnt").over(Window.partitionBy(key)).alias("n"))
     local = (Window.partitionBy("_part", key).orderBy(value)
              .rowsBetween(Window.unboundedPreceding, -1))
     ranked = tagged.withColumn("_local", F.coalesce(F.sum("cnt").over(local), F.lit(0)))
-    return (ranked.join(offsets, [key, "_part"])
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_part") == F.col("_opart"))
+    return (ranked.join(offsets, same)
             .select(key, value, "cnt", (F.col("_before") + F.col("_local")).alias("below"), "n"))
 
 
