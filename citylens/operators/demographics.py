@@ -172,7 +172,7 @@ def city_demography_all_cities(city: DataFrame, crosswalk: DataFrame, users: Dat
     ids = city.where(F.col("city_id").isNotNull()).select("city_id").distinct()
     links = (crosswalk.where(F.col("ok_city_id").isNotNull() & F.col("rs_city_id").isNotNull())
              .select(F.col("rs_city_id").alias("city_id"), "ok_city_id").distinct())
-    needed = F.broadcast(links.select(F.col("ok_city_id").alias("city_id")).distinct())
+    needed = sized_broadcast(links.select(F.col("ok_city_id").alias("city_id")).distinct())
     per_ok = (users_per_city(users.join(needed, "city_id", "left_semi"), as_of)
               .withColumnRenamed("city_id", "ok_city_id"))
     per_rs = (links.join(per_ok, "ok_city_id")
@@ -198,7 +198,7 @@ def city_mean_age_unrounded(city: DataFrame, crosswalk: DataFrame, users: DataFr
     ids = city.where(F.col("city_id").isNotNull()).select("city_id").distinct()
     links = (crosswalk.where(F.col("ok_city_id").isNotNull() & F.col("rs_city_id").isNotNull())
              .select(F.col("rs_city_id").alias("city_id"), "ok_city_id").distinct())
-    needed = F.broadcast(links.select(F.col("ok_city_id").alias("city_id")).distinct())
+    needed = sized_broadcast(links.select(F.col("ok_city_id").alias("city_id")).distinct())
     per_ok = (users_per_city(users.join(needed, "city_id", "left_semi"), as_of)
               .withColumnRenamed("city_id", "ok_city_id"))
     per_rs = (links.join(per_ok, "ok_city_id").groupBy("city_id")

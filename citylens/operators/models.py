@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from citylens.functions.numeric import finite
 from citylens.functions.people import REPORT_DATE, age_years
+from citylens.operators.joins import sized_broadcast
 
 MEDIAN_ACCURACY = 10_000
 
@@ -116,10 +117,16 @@ class PriceModel:
     use_city: bool
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with ``y_hat``, the predicted log price."""
+        """``rows`` with ``y_hat``, the predicted log price.
+
+        The parameter tables (one row per product, one per city) are saved and
+        broadcast after a size check, so scoring never shuffles the rows of a
+        hot product or city together.
+        """
         base = F.coalesce(F.col("m_p"), self.overall)
         offset = F.coalesce(F.col("off_c"), F.lit(0.0)) if self.use_city else F.lit(0.0)
-        return (rows.join(self.product, "product_id", "left").join(self.city, "city_id", "left")
+        return (rows.join(sized_broadcast(self.product), "product_id", "left")
+                .join(sized_broadcast(self.city), "city_id", "left")
                 .withColumn("y_hat", base + offset).drop("m_p", "off_c"))
 
 
@@ -127,7 +134,7 @@ def fit_price_model(train: DataFrame, use_city: bool = True) -> PriceModel:
     """Fit product medians and city offsets (median residual per city) on log prices ``y``."""
     product = train.groupBy("product_id").agg(_median("y").alias("m_p")).checkpoint()
     overall = train.agg(_median("y")).scalar()
-    city = (train.join(product, "product_id")
+    city = (train.join(sized_broadcast(product), "product_id")
             .groupBy("city_id").agg(_median(F.col("y") - F.col("m_p")).alias("off_c"))).checkpoint()
     return PriceModel(product, city, overall, use_city)
 

@@ -21,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citylens.functions.numeric import exact_mean, as_decimal, finite
+from citylens.functions.numeric import as_decimal, exact_mean, finite
+from citylens.operators.joins import sized_broadcast
 
 PRODUCT_PRICE_MEDIAN_SQL = """
 SELECT product_id, count(*)::BIGINT AS obs_cnt, median(price)::DOUBLE AS median_price
@@ -126,9 +127,12 @@ def price_percent_rank(price: DataFrame) -> DataFrame:
 def price_outliers(price: DataFrame, factor: float = 10.0) -> DataFrame:
     """Finite price rows more than ``factor`` times above or below their product's median.
 
-    With a median at or below zero only the upper test applies.
+    With a median at or below zero only the upper test applies.  The medians
+    (one row per product) are saved once and broadcast after a size check, so
+    the rows of a hot product are never shuffled to one task.
     """
-    medians = product_price_median(price).select("product_id", "median_price")
+    medians = sized_broadcast(product_price_median(price)
+                              .select("product_id", "median_price").checkpoint())
     m = F.col("median_price")
     p = F.col("price")
     return (_finite_prices(price).join(medians, "product_id")
