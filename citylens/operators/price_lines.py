@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylens.functions.lines import file_date, is_valid_line, parsed_columns, utc_date
+from citylens.operators.joins import sized_broadcast
+from citylens.operators.price_stats import price_summary, rounded_stats
 from citylens.sources.reports import path_has_output
 
 _LINE_FIELDS = "line_id BIGINT, city_id BIGINT, product_id BIGINT, price DOUBLE"
@@ -75,3 +77,61 @@ def merged_observations(price: DataFrame, stored_lines: DataFrame) -> DataFrame:
     once = stored_lines.dropDuplicates(["line_id"]).select("city_id", "product_id", "price")
     return price.select("city_id", "product_id", "price").unionByName(once)
 
+
+
+# DuckDB SQL of the monthly watchlist prices from raw lines, for the tests.
+WATCHLIST_MONTHLY_PRICES_SQL = r"""
+WITH l AS (
+  SELECT line_id, file_name,
+         regexp_replace(line, '^\x{FEFF}', '') AS t
+  FROM price_lines
+),
+f AS (
+  SELECT line_id, file_name, string_split(t, ';') AS parts FROM l
+),
+v AS (
+  SELECT line_id, file_name, trim(parts[1], ' ') AS a, trim(parts[2], ' ') AS b, trim(parts[3], ' ') AS c
+  FROM f
+  WHERE len(parts) = 3
+    AND regexp_full_match(trim(parts[1], ' '), '-?[0-9]{1,18}')
+    AND regexp_full_match(trim(parts[2], ' '), '-?[0-9]{1,18}')
+    AND regexp_full_match(trim(parts[3], ' '), '[0-9]+\.?[0-9]*|\.[0-9]+')
+    AND length(ltrim(split_part(trim(parts[3], ' '), '.', 1), '0')) <= 15
+),
+p AS (
+  SELECT CAST(b AS BIGINT) AS product_id, CAST(c AS DOUBLE) AS price,
+         date_trunc('month', try_strptime(regexp_extract(file_name, 'rs_price_([0-9]{8})', 1), '%Y%m%d'))::DATE
+           AS delivery_month
+  FROM v
+),
+w AS (SELECT DISTINCT product_id FROM products_for_stat WHERE product_id IS NOT NULL),
+s AS (
+  SELECT product_id, delivery_month, count(*) AS n, min(price) AS lo, max(price) AS hi,
+         CAST(sum(CAST(price AS DECIMAL(38,6))) * 1000000 AS HUGEINT) AS units
+  FROM p WHERE delivery_month IS NOT NULL AND product_id IN (SELECT product_id FROM w)
+  GROUP BY 1, 2
+)
+SELECT product_id, delivery_month, n::BIGINT AS obs_cnt,
+       round(CAST(lo AS DECIMAL(38,6)), 2)::DOUBLE AS min_price,
+       round(CAST(hi AS DECIMAL(38,6)), 2)::DOUBLE AS max_price,
+       (sign(units) * ((abs(units) * 2 + n * 10000) // (2 * n * 10000)) / 100.0)::DOUBLE AS price_avg
+FROM s
+"""
+
+
+def watchlist_monthly_prices(lines: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Per watchlist product and delivery month: observations and report-1 statistics.
+
+    Observations are the valid raw lines; the month is that of the delivery
+    date in the file name (lines of files without one are left out).  The
+    price table carries no dates, so this is how prices are followed over time.
+    Statistics follow report 1: finite prices, exact mean, half-away rounding.
+    """
+    ids = sized_broadcast(watchlist.where(F.col("product_id").isNotNull()).select("product_id").distinct())
+    parsed = (lines.where(is_valid_line("line"))
+              .select(*parsed_columns("line"),
+                      F.trunc(file_date("file_name"), "month").alias("delivery_month"))
+              .where(F.col("delivery_month").isNotNull())
+              .join(ids, "product_id", "left_semi"))
+    summary = price_summary(parsed, ["product_id", "delivery_month"])
+    return rounded_stats(summary, ["product_id", "delivery_month"], with_count=True)

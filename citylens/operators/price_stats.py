@@ -138,7 +138,8 @@ def price_summary(price: DataFrame, keys: list[str]) -> DataFrame:
                   F.sum(as_decimal("price")).alias("total")))
 
 
-def _rounded_stats(summary: DataFrame, keys: list[str], with_count: bool = False) -> DataFrame:
+def rounded_stats(summary: DataFrame, keys: list[str], with_count: bool = False) -> DataFrame:
+    """Report-1 columns from :func:`price_summary`: rounded min and max and the exact mean."""
     cols = [F.col(k) for k in keys]
     if with_count:
         cols.append(F.coalesce(F.col("obs_cnt"), F.lit(0)).cast("long").alias("obs_cnt"))
@@ -163,7 +164,7 @@ def price_stat(price: DataFrame, watchlist: DataFrame) -> DataFrame:
     wanted = sized_broadcast(ids.where(F.col("product_id").isNotNull()))
     priced = price.where(F.col("product_id").isNotNull()).join(wanted, "product_id", "left_semi")
     summary = price_summary(priced, ["product_id"])
-    stats = _rounded_stats(summary, ["product_id"])
+    stats = rounded_stats(summary, ["product_id"])
     return ids.join(stats, "product_id", "left").select(
         "product_id", "min_price", "max_price", "price_avg")
 
@@ -174,7 +175,7 @@ def price_stat_all_products(price: DataFrame) -> DataFrame:
     ``obs_cnt`` counts finite prices (0 allowed); the statistics are NULL then.
     """
     summary = price_summary(price.where(F.col("product_id").isNotNull()), ["product_id"])
-    return _rounded_stats(summary, ["product_id"], with_count=True)
+    return rounded_stats(summary, ["product_id"], with_count=True)
 
 
 def product_city_price_stat(price: DataFrame) -> DataFrame:
@@ -182,7 +183,7 @@ def product_city_price_stat(price: DataFrame) -> DataFrame:
     p = price.where(F.col("product_id").isNotNull() & F.col("city_id").isNotNull()
                     & finite("price").isNotNull())
     summary = price_summary(p, ["product_id", "city_id"])
-    return _rounded_stats(summary, ["product_id", "city_id"], with_count=True)
+    return rounded_stats(summary, ["product_id", "city_id"], with_count=True)
 
 
 def cities_below_average(price: DataFrame, stats: DataFrame) -> DataFrame:

@@ -483,3 +483,9 @@ def city_users_and_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables.from_dir(spark, base_dir)
     profile = demo.city_demography_all_cities(t.city, t.crosswalk, t.users)
     return prof.city_users_and_prices(profile, ps.city_basket_cost(t.price, t.watchlist))
+
+
+def watchlist_monthly_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Watchlist price statistics per delivery month, from the raw price lines."""
+    return pl.watchlist_monthly_prices(_lines(spark, base_dir),
+                                       load_table(spark, base_dir, "products_for_stat"))

@@ -10,6 +10,7 @@ import pytest
 
 from citylens.operators import demographics as demo
 from citylens.operators import extremes as ext
+from citylens.operators import price_lines as pl
 from citylens.operators import price_stats as ps
 from citylens.operators import profiles as prof
 from citylens.operators import quality as qual
@@ -56,6 +57,7 @@ CASES = {
     "price_percent_rank": (jobs.price_percent_rank, rk.PRICE_PERCENT_RANK_SQL),
     "price_outliers": (jobs.price_outliers, rk.PRICE_OUTLIERS_SQL),
     "product_price_rank_in_city": (jobs.product_price_rank_in_city, rk.PRODUCT_PRICE_RANK_IN_CITY_SQL),
+    "watchlist_monthly_prices": (jobs.watchlist_monthly_prices, pl.WATCHLIST_MONTHLY_PRICES_SQL),
 }
 
 
