@@ -1,8 +1,9 @@
 """Data-quality profiles, id conflicts and name cleaning.
 
-The one-row profiles are single aggregates over the fact table, plus one
-distinct count each; known-id lookups are size-checked broadcast joins that
-mark rows instead of filtering them, so the fact table is streamed once.
+The one-row profiles read their fact table once: rows are collapsed to
+distinct rows with multiplicities (a partial aggregate), and every count,
+including the repeats, is a sum over that.  Known-id lookups are size-checked
+broadcast joins that mark rows instead of filtering them.
 """
 
 from __future__ import annotations
@@ -93,53 +94,65 @@ def _known(ids: DataFrame, col: str, flag: str) -> DataFrame:
 
 
 def price_quality_summary(price: DataFrame, city: DataFrame, product: DataFrame) -> DataFrame:
-    """One-row quality profile of the price observations.
+    """One-row quality profile of the price observations, from one scan.
 
-    Repeated rows are ``rows - distinct rows``, with NULLs equal to NULLs and
-    NaN equal to NaN (Spark normalises NaN in grouping keys).
+    Rows are first collapsed to distinct rows with their multiplicity (NULLs
+    equal NULLs and NaN equals NaN, as Spark normalises NaN in grouping keys);
+    every count is then a sum of multiplicities, and repeated rows are the
+    multiplicities beyond the first.  Known-id flags come from size-checked
+    broadcast joins on the collapsed rows.
     """
-    flagged = (price
+    rows = price.groupBy("city_id", "product_id", "price").agg(F.count("*").alias("_c"))
+    flagged = (rows
                .join(_known(city, "city_id", "_city_known"), "city_id", "left")
                .join(_known(product, "product_id", "_product_known"), "product_id", "left"))
     p = F.col("price")
-    distinct_rows = price.distinct().agg(F.count("*")).scalar()
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("_c"))), F.lit(0)).cast("long")
+
     return flagged.agg(
-        F.count("*").alias("row_cnt"),
-        F.count_if(F.col("city_id").isNull()).alias("null_city_cnt"),
-        F.count_if(F.col("product_id").isNull()).alias("null_product_cnt"),
-        F.count_if(p.isNull()).alias("null_price_cnt"),
-        F.count_if(F.isnan(p)).alias("nan_cnt"),
-        F.count_if(F.abs(p) == F.lit(float("inf"))).alias("infinite_cnt"),
-        F.count_if(finite(p) <= 0).alias("nonpositive_cnt"),
-        F.count_if(F.col("city_id").isNotNull() & F.col("_city_known").isNull()).alias("unknown_city_cnt"),
-        F.count_if(F.col("product_id").isNotNull() & F.col("_product_known").isNull())
-         .alias("unknown_product_cnt"),
-    ).select("*", (F.col("row_cnt") - distinct_rows).alias("repeated_row_cnt"))
+        rows_where(F.lit(True)).alias("row_cnt"),
+        rows_where(F.col("city_id").isNull()).alias("null_city_cnt"),
+        rows_where(F.col("product_id").isNull()).alias("null_product_cnt"),
+        rows_where(p.isNull()).alias("null_price_cnt"),
+        rows_where(F.isnan(p)).alias("nan_cnt"),
+        rows_where(F.abs(p) == F.lit(float("inf"))).alias("infinite_cnt"),
+        rows_where(finite(p) <= 0).alias("nonpositive_cnt"),
+        rows_where(F.col("city_id").isNotNull() & F.col("_city_known").isNull()).alias("unknown_city_cnt"),
+        rows_where(F.col("product_id").isNotNull() & F.col("_product_known").isNull())
+        .alias("unknown_product_cnt"),
+        (rows_where(F.lit(True)) - F.count("*")).alias("repeated_row_cnt"))
 
 
 def demography_quality_summary(users: DataFrame, crosswalk: DataFrame,
                                as_of: dt.date | str = REPORT_DATE) -> DataFrame:
-    """One-row quality profile of the profile rows as of ``as_of``."""
+    """One-row quality profile of the profile rows as of ``as_of``, from one scan.
+
+    As for prices, rows are collapsed to distinct rows with multiplicities
+    first; the distinct user count is taken over the collapsed rows.
+    """
     day = epoch_day(as_of)
     late_ms = (day + 1) * 86_400_000
+    rows = users.groupBy(*users.columns).agg(F.count("*").alias("_c"))
     known = _known(crosswalk.select(F.col("ok_city_id").alias("city_id")), "city_id", "_mapped")
-    flagged = users.join(known, "city_id", "left")
-    distinct_rows = users.distinct().agg(F.count("*")).scalar()
+    flagged = rows.join(known, "city_id", "left")
     g = F.col("gender")
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("_c"))), F.lit(0)).cast("long")
+
     return flagged.agg(
-        F.count("*").alias("row_cnt"),
+        rows_where(F.lit(True)).alias("row_cnt"),
         F.count_distinct("user_id").alias("distinct_user_cnt"),
-        F.count_if(F.col("birth_date").isNull()).alias("null_birth_cnt"),
-        F.count_if(F.col("birth_date") > day).alias("future_birth_cnt"),
-        F.count_if(F.col("birth_date") == -25567).alias("placeholder_birth_cnt"),
-        F.count_if(F.col("create_date") >= late_ms).alias("late_registration_cnt"),
-        F.count_if(F.col("city_id").isNull()).alias("null_city_cnt"),
-        F.count_if(F.col("city_id").isNotNull() & F.col("_mapped").isNull()).alias("unmapped_city_cnt"),
-        F.count_if(g.isNull() | ~g.isin(1, 2)).alias("unknown_gender_cnt"),
-    ).select("row_cnt", "distinct_user_cnt",
-             (F.col("row_cnt") - distinct_rows).alias("repeated_row_cnt"),
-             "null_birth_cnt", "future_birth_cnt", "placeholder_birth_cnt",
-             "late_registration_cnt", "null_city_cnt", "unmapped_city_cnt", "unknown_gender_cnt")
+        (rows_where(F.lit(True)) - F.count("*")).alias("repeated_row_cnt"),
+        rows_where(F.col("birth_date").isNull()).alias("null_birth_cnt"),
+        rows_where(F.col("birth_date") > day).alias("future_birth_cnt"),
+        rows_where(F.col("birth_date") == -25567).alias("placeholder_birth_cnt"),
+        rows_where(F.col("create_date") >= late_ms).alias("late_registration_cnt"),
+        rows_where(F.col("city_id").isNull()).alias("null_city_cnt"),
+        rows_where(F.col("city_id").isNotNull() & F.col("_mapped").isNull()).alias("unmapped_city_cnt"),
+        rows_where(g.isNull() | ~g.isin(1, 2)).alias("unknown_gender_cnt"))
 
 
 def crosswalk_conflicts(crosswalk: DataFrame) -> DataFrame:

@@ -83,12 +83,12 @@ def frequent_products(price: DataFrame, share: float = 0.01) -> DataFrame:
     """Products making up at least ``share`` of the price rows with a product id.
 
     Counting per product is one pass with a map-side combine, whose shuffle
-    carries one partial count per product and task; the total is the sum of
-    those counts.  The counts reported are exact, which the approximate
+    carries one partial count per product and task; the saved counts give the
+    total too, so the table is read once.  The counts reported are exact, which the approximate
     contract allows.
     """
     counts = (price.where(F.col("product_id").isNotNull())
-              .groupBy("product_id").agg(F.count("*").alias("approx_cnt")))
+              .groupBy("product_id").agg(F.count("*").alias("approx_cnt"))).checkpoint()
     total = counts.agg(F.sum("approx_cnt")).scalar()
     return counts.where(F.col("approx_cnt") >= total * F.lit(share))
 

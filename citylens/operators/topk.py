@@ -19,6 +19,9 @@ def top_k_with_ties(counts: DataFrame, value: str, k: int, rank_col: str) -> Dat
     ``rank`` is 1 plus the number of rows with a strictly greater value, so ties
     at the k-th place may give more than k rows.
     """
+    # The counts are small (one row per key) and used three times below, so
+    # they are saved once instead of recounting the fact table each time.
+    counts = counts.checkpoint()
     threshold = counts.orderBy(F.col(value).desc()).limit(k).agg(F.min(value)).scalar()
     top = counts.where(F.col(value) >= threshold)
     levels = top.groupBy(value).agg(F.count("*").alias("_n"))
