@@ -33,20 +33,21 @@ def line_fields(line: Column | str) -> Column:
 def is_valid_line(line: Column | str) -> Column:
     """True when the line parses as ``city_id;product_id;price`` under the rule above."""
     f = line_fields(line)
-    price = F.trim(f[2])
-    int_part = F.regexp_replace(F.regexp_extract(price, r"^([0-9]*)", 1), "^0+", "")
+    # get() yields NULL past the end, so short lines never raise under ANSI mode.
+    a, b, c = F.get(f, 0), F.get(f, 1), F.get(f, 2)
+    int_part = F.regexp_replace(F.regexp_extract(F.trim(c), r"^([0-9]*)", 1), "^0+", "")
     return (F.coalesce(
         (F.size(f) == 3)
-        & f[0].rlike(_ID) & f[1].rlike(_ID) & f[2].rlike(_PRICE)
+        & a.rlike(_ID) & b.rlike(_ID) & c.rlike(_PRICE)
         & (F.length(int_part) <= _MAX_INT_DIGITS), F.lit(False)))
 
 
 def parsed_columns(line: Column | str) -> list[Column]:
     """``city_id``, ``product_id`` and ``price`` of a valid line (the double nearest the decimal text)."""
     f = line_fields(line)
-    return [F.trim(f[0]).cast("long").alias("city_id"),
-            F.trim(f[1]).cast("long").alias("product_id"),
-            F.trim(f[2]).cast("double").alias("price")]
+    return [F.trim(F.get(f, 0)).try_cast("long").alias("city_id"),
+            F.trim(F.get(f, 1)).try_cast("long").alias("product_id"),
+            F.trim(F.get(f, 2)).try_cast("double").alias("price")]
 
 
 def file_date(file_name: Column | str) -> Column:

@@ -92,9 +92,9 @@ def city_price_extremes(names: DataFrame, city: DataFrame, price: DataFrame) ->
     Plan: the pairs are few (bounded by the city dimension) and broadcast into
     a semi join that filters the price scan.  The chosen cities' prices are
     collapsed once into distinct (city, product, price) values with their
-    multiplicity, a partial aggregate, so a hot city is combined map-side; the
-    bounds and the values at either bound both come from that one aggregate
-    (its shuffle is reused).  Each side is kept as (product id, multiplicity)
+    multiplicity, a partial aggregate, so a hot city is combined map-side; that
+    table is saved, and the bounds and the values at either bound both come
+    from it, so the price table is read once.  Each side is kept as (product id, multiplicity)
     and the multiplicities are expanded only in the output.
     """
     chosen = names.where(F.col("city_name").isNotNull()).select("city_name").distinct()
@@ -106,7 +106,8 @@ def city_price_extremes(names: DataFrame, city: DataFrame, price: DataFrame) ->
               .select("city_id", "product_id", finite("price").alias("price"))
               .where(F.col("price").isNotNull())
               .join(F.broadcast(ids), "city_id", "left_semi")
-              .groupBy("city_id", "product_id", "price").agg(F.count("*").alias("cnt")))
+              .groupBy("city_id", "product_id", "price").agg(F.count("*").alias("cnt"))
+              .checkpoint())
     bounds = (values.where(F.col("product_id").isNotNull())
               .groupBy("city_id")
               .agg(F.min("price").alias("lo"), F.max("price").alias("hi")))

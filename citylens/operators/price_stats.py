@@ -223,17 +223,20 @@ def city_cheap_product_counts(price: DataFrame, watchlist: DataFrame, stats: Dat
 def cheapest_cities_per_product(price: DataFrame, watchlist: DataFrame) -> DataFrame:
     """For each watchlist product, the cities where it reaches its lowest finite price, ties kept.
 
-    The per-product minimum is a small aggregate (one row per watchlist id), so
-    it is broadcast back into the filtered price scan; the matching
-    (product, city) pairs are deduplicated by a partial aggregate.
+    One pass reduces the price rows to each (product, city) minimum, a partial
+    aggregate bounded by watchlist products times cities; the per-product
+    minimum and the cities reaching it come from that small table, saved once.
     """
     ids = sized_broadcast(watchlist.where(F.col("product_id").isNotNull()).select("product_id").distinct())
-    p = (price.select("city_id", "product_id", finite("price").alias("price"))
-         .where(F.col("city_id").isNotNull() & F.col("price").isNotNull())
-         .join(ids, "product_id", "left_semi"))
-    lows = p.groupBy("product_id").agg(F.min("price").alias("min_price"))
-    hits = p.join(F.broadcast(lows), "product_id").where(F.col("price") == F.col("min_price"))
-    return hits.groupBy("product_id", "city_id").agg(F.first("min_price").alias("min_price"))
+    per_city = (price.select("city_id", "product_id", finite("price").alias("price"))
+                .where(F.col("city_id").isNotNull() & F.col("price").isNotNull())
+                .join(ids, "product_id", "left_semi")
+                .groupBy("product_id", "city_id").agg(F.min("price").alias("city_min"))
+                .checkpoint())
+    lows = per_city.groupBy("product_id").agg(F.min("city_min").alias("min_price"))
+    return (per_city.join(lows, "product_id")
+            .where(F.col("city_min") == F.col("min_price"))
+            .select("product_id", "city_id", "min_price"))
 
 
 def product_price_dispersion(price: DataFrame) -> DataFrame:

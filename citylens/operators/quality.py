@@ -170,11 +170,13 @@ def orphan_price_ids(price: DataFrame, city: DataFrame, product: DataFrame) -> D
     """City and product ids in price rows that the dimensions do not know, with row counts."""
     cities = sized_broadcast(city.where(F.col("city_id").isNotNull()).select("city_id").distinct())
     products = sized_broadcast(product.where(F.col("product_id").isNotNull()).select("product_id").distinct())
-    c = (price.where(F.col("city_id").isNotNull()).join(cities, "city_id", "left_anti")
-         .groupBy("city_id").agg(F.count("*").alias("row_cnt"))
+    # One pass: rows per (city, product) pair, saved and read by both halves.
+    pairs = price.groupBy("city_id", "product_id").agg(F.count("*").alias("n")).checkpoint()
+    c = (pairs.where(F.col("city_id").isNotNull()).join(cities, "city_id", "left_anti")
+         .groupBy("city_id").agg(F.sum("n").alias("row_cnt"))
          .select(F.lit("city").alias("kind"), F.col("city_id").alias("id"), "row_cnt"))
-    p = (price.where(F.col("product_id").isNotNull()).join(products, "product_id", "left_anti")
-         .groupBy("product_id").agg(F.count("*").alias("row_cnt"))
+    p = (pairs.where(F.col("product_id").isNotNull()).join(products, "product_id", "left_anti")
+         .groupBy("product_id").agg(F.sum("n").alias("row_cnt"))
          .select(F.lit("product").alias("kind"), F.col("product_id").alias("id"), "row_cnt"))
     return c.unionByName(p)
 
