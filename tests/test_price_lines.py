@@ -84,3 +84,19 @@ def test_late_lines_use_utc_dates(spark):
                                         "received_at timestamp")
     got = [(r.line_id, r.days_late) for r in pl.late_price_lines(lines).collect()]
     assert got == [(2, 1)]
+
+
+def test_file_summary_matches_python(spark):
+    base = data_dir("odd")
+    rows = pq.read_table(f"{base}/price_lines.parquet").to_pylist()
+    want = {}
+    for r in rows:
+        w = want.setdefault(r["file_name"], [0, 0, r["received_at"], r["received_at"], r["line_no"]])
+        w[0] += 1
+        w[1] += python_parse(r["line"]) is not None
+        w[2] = min(w[2], r["received_at"])
+        w[3] = max(w[3], r["received_at"])
+        w[4] = max(w[4], r["line_no"])
+    got = {r.file_name: [r.line_cnt, r.valid_cnt, r.max_line_no]
+           for r in jobs.price_lines_file_summary(spark, base).collect()}
+    assert got == {k: [v[0], v[1], v[4]] for k, v in want.items()}
