@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from citylens.sources.schemas import REPORT_SCHEMAS
@@ -61,11 +62,12 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
 
 
 def path_has_output(spark: SparkSession, path: str) -> bool:
-    """True when a finished write (``_SUCCESS`` marker) exists at ``path``, on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return bool(marker.getFileSystem(conf).exists(marker))
+    """True when a finished write (its ``_SUCCESS`` marker) exists at ``path``, on any file system."""
+    try:
+        spark.read.format("text").load(f"{path.rstrip('/')}/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
 
 
 def scan_price_stat(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+import io
+from contextlib import contextmanager, redirect_stdout
 
 from citylens.operators.demographics import city_demographics, map_cities
 from citylens.operators.price_stats import cities_below_average, price_stat
@@ -53,7 +54,10 @@ def test_report1_means_do_not_depend_on_partitioning(spark):
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_report2_scans_profiles_once_without_python(spark):
