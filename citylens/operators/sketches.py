@@ -124,7 +124,7 @@ def price_sample_by_city(price: DataFrame, fraction: float = 0.01, seed: int = 4
         F.col("city_id").alias("_city"),
         F.floor(f * F.col("_n") + start).alias("_quota"),
         F.least(F.lit(1.0), f + 8 * F.sqrt(f * (1 - f) / F.col("_n")) + 8 / F.col("_n"))
-        .alias("_cut"))
+        .alias("_cut")).checkpoint()
     candidates = (keyed.join(sized_broadcast(plan), F.col("city_id").eqNullSafe(F.col("_city")))
                   .where(F.col("_u") < F.col("_cut"))
                   .drop("_city", "_cut")
