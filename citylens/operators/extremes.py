@@ -57,6 +57,36 @@ FROM x LEFT JOIN product pl ON pl.product_id = x.min_product_id
 """
 
 
+# Report 3 as the staged run returns it: report 2 handed over through its file
+# (names trimmed, empty names NULL) and report 3 read back from its own file.
+STAGED_PRODUCT_STAT_SQL = f"""
+WITH r2f AS (SELECT NULLIF(trim(city_name), '') AS city_name, age_avg, men_share, women_share
+             FROM ({CITY_DEMOGRAPHY_SQL})),
+e AS (SELECT max(age_avg) AS mx, min(age_avg) AS mn, max(men_share) AS mm, max(women_share) AS mw
+      FROM r2f),
+names AS (SELECT DISTINCT r2f.city_name FROM r2f, e
+          WHERE r2f.city_name IS NOT NULL
+            AND (r2f.age_avg = e.mx OR r2f.age_avg = e.mn OR r2f.men_share = e.mm
+                 OR r2f.women_share = e.mw)),
+pairs AS (SELECT DISTINCT c.city_name, c.city_id FROM city c JOIN names n ON c.city_name = n.city_name
+          WHERE c.city_id IS NOT NULL),
+fp AS ({FINITE_PRICE_SQL}),
+b AS (SELECT pairs.city_name, pairs.city_id, min(fp.price) AS lo, max(fp.price) AS hi
+      FROM pairs JOIN fp ON fp.city_id = pairs.city_id
+      WHERE fp.product_id IS NOT NULL GROUP BY 1, 2),
+x AS (SELECT b.city_name, l.product_id AS min_product_id, h.product_id AS max_product_id,
+             b.lo AS min_price, b.hi AS max_price
+      FROM b JOIN fp l ON l.city_id = b.city_id AND l.price = b.lo
+             JOIN fp h ON h.city_id = b.city_id AND h.price = b.hi)
+SELECT NULLIF(trim(x.city_name), '') AS city_name,
+       NULLIF(trim(pl.product_name), '') AS cheapest_product_name,
+       NULLIF(trim(ph.product_name), '') AS most_expensive_product_name,
+       round(CAST(x.max_price AS DECIMAL(38,6)) - CAST(x.min_price AS DECIMAL(38,6)), 2)::DOUBLE
+         AS price_difference
+FROM x LEFT JOIN product pl ON pl.product_id = x.min_product_id
+       LEFT JOIN product ph ON ph.product_id = x.max_product_id
+"""
+
 def extreme_cities(demographics: DataFrame) -> DataFrame:
     """Report-2 rows holding the oldest, youngest, most male or most female city, with flags.
 

@@ -28,6 +28,7 @@ CASES = {
     "city_price_extremes": (jobs.city_price_extremes, ext.CITY_PRICE_EXTREMES_SQL),
     "product_stat": (jobs.city_price_extremes_report, ext.PRODUCT_STAT_SQL),
     "all_reports": (jobs.all_reports_single_run, ext.PRODUCT_STAT_SQL),
+    "staged_reports": (jobs.staged_reports_with_restart, ext.STAGED_PRODUCT_STAT_SQL),
     "user_ages": (jobs.user_ages, demo.USER_AGES_SQL),
     "city_demography_all_cities": (jobs.city_demography_all_cities, demo.CITY_DEMOGRAPHY_ALL_CITIES_SQL),
     "price_stat_all_products": (jobs.price_stat_all_products, ps.PRICE_STAT_ALL_PRODUCTS_SQL),
