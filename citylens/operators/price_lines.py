@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from citylens.functions.lines import file_date, is_valid_line, parsed_columns, utc_date
 from citylens.operators.joins import sized_broadcast
-from citylens.operators.price_stats import price_summary, rounded_stats
+from citylens.operators.price_stats import price_stat_sql, price_summary, rounded_stats
 from citylens.sources.reports import path_has_output
 
 _LINE_FIELDS = "line_id BIGINT, city_id BIGINT, product_id BIGINT, price DOUBLE"
@@ -79,30 +79,64 @@ def merged_observations(price: DataFrame, stored_lines: DataFrame) -> DataFrame:
 
 
 
-# DuckDB SQL of the monthly watchlist prices from raw lines, for the tests.
-WATCHLIST_MONTHLY_PRICES_SQL = r"""
-WITH l AS (
-  SELECT line_id, file_name,
-         regexp_replace(line, '^\x{FEFF}', '') AS t
-  FROM price_lines
-),
-f AS (
-  SELECT line_id, file_name, string_split(t, ';') AS parts FROM l
-),
-v AS (
-  SELECT line_id, file_name, trim(parts[1], ' ') AS a, trim(parts[2], ' ') AS b, trim(parts[3], ' ') AS c
-  FROM f
-  WHERE len(parts) = 3
+# DuckDB SQL of the raw-line queries, for the tests: the validity rule
+# restated with DuckDB's own string functions.
+LINE_CHECK_SQL = r"""
+SELECT *, coalesce(
+    len(parts) = 3
     AND regexp_full_match(trim(parts[1], ' '), '-?[0-9]{1,18}')
     AND regexp_full_match(trim(parts[2], ' '), '-?[0-9]{1,18}')
     AND regexp_full_match(trim(parts[3], ' '), '[0-9]+\.?[0-9]*|\.[0-9]+')
-    AND length(ltrim(split_part(trim(parts[3], ' '), '.', 1), '0')) <= 15
-),
-p AS (
-  SELECT CAST(b AS BIGINT) AS product_id, CAST(c AS DOUBLE) AS price,
-         date_trunc('month', try_strptime(regexp_extract(file_name, 'rs_price_([0-9]{8})', 1), '%Y%m%d'))::DATE
-           AS delivery_month
-  FROM v
+    AND length(ltrim(split_part(trim(parts[3], ' '), '.', 1), '0')) <= 15, false) AS valid
+FROM (SELECT *, regexp_replace(line, '^\x{FEFF}', '') AS text,
+             string_split(regexp_replace(line, '^\x{FEFF}', ''), ';') AS parts
+      FROM price_lines)
+"""
+
+INGEST_PRICE_LINES_SQL = f"""
+SELECT line_id, TRY_CAST(trim(parts[1], ' ') AS BIGINT) AS city_id,
+       TRY_CAST(trim(parts[2], ' ') AS BIGINT) AS product_id,
+       TRY_CAST(trim(parts[3], ' ') AS DOUBLE) AS price
+FROM ({LINE_CHECK_SQL}) WHERE valid
+"""
+
+QUARANTINE_PRICE_LINES_SQL = f"""
+SELECT line_id, file_name, line_no, line FROM ({LINE_CHECK_SQL}) WHERE NOT valid
+"""
+
+PRICE_LINES_FILE_SUMMARY_SQL = f"""
+SELECT file_name, count(*)::BIGINT AS line_cnt, count(*) FILTER (WHERE valid)::BIGINT AS valid_cnt,
+       min(timezone('UTC', received_at)) AS first_received,
+       max(timezone('UTC', received_at)) AS last_received, max(line_no) AS max_line_no
+FROM ({LINE_CHECK_SQL}) GROUP BY file_name
+"""
+
+LATE_PRICE_LINES_SQL = r"""
+WITH d AS (
+  SELECT line_id, file_name, timezone('UTC', received_at) AS received_at,
+         try_strptime(regexp_extract(file_name, 'rs_price_([0-9]{8})', 1), '%Y%m%d')::DATE AS file_date
+  FROM price_lines
+)
+SELECT line_id, file_name, file_date, received_at,
+       (CAST(received_at AS DATE) - file_date)::INT AS days_late
+FROM d WHERE file_date IS NOT NULL AND CAST(received_at AS DATE) - file_date >= 1
+"""
+
+DISTINCT_VALID_LINES_SQL = f"""
+SELECT min(line_id) AS line_id, text AS line FROM ({LINE_CHECK_SQL}) WHERE valid GROUP BY text
+"""
+
+REFRESH_PRICE_STAT_SQL = price_stat_sql(
+    f"(SELECT city_id, product_id, price FROM price UNION ALL "
+    f"SELECT city_id, product_id, price FROM ({INGEST_PRICE_LINES_SQL}))")
+
+WATCHLIST_MONTHLY_PRICES_SQL = f"""
+WITH p AS (
+  SELECT TRY_CAST(trim(parts[2], ' ') AS BIGINT) AS product_id,
+         TRY_CAST(trim(parts[3], ' ') AS DOUBLE) AS price,
+         date_trunc('month', try_strptime(regexp_extract(file_name, 'rs_price_([0-9]{{8}})', 1),
+                                          '%Y%m%d'))::DATE AS delivery_month
+  FROM ({LINE_CHECK_SQL}) WHERE valid
 ),
 w AS (SELECT DISTINCT product_id FROM products_for_stat WHERE product_id IS NOT NULL),
 s AS (

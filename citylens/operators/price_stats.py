@@ -18,14 +18,19 @@ from citylens.operators.joins import sized_broadcast
 # DuckDB SQL over the tables as named on disk, used by the tests as an
 # independent statement of each result.  Finite prices only; exact means from
 # decimal sums rounded in integer arithmetic.
-FINITE_PRICE_SQL = """
-SELECT city_id, product_id, price FROM price
+def finite_price_sql(source: str = "price") -> str:
+    """Rows of ``source`` (a relation with city_id, product_id, price) with a finite price."""
+    return f"""
+SELECT city_id, product_id, price FROM {source}
 WHERE price IS NOT NULL AND NOT isnan(price) AND NOT isinf(price)
 """
 
-PRICE_STAT_SQL = f"""
+
+def price_stat_sql(source: str = "price") -> str:
+    """Report 1 over the price rows of ``source``."""
+    return f"""
 WITH w AS (SELECT DISTINCT product_id FROM products_for_stat),
-fp AS ({FINITE_PRICE_SQL}),
+fp AS ({finite_price_sql(source)}),
 s AS (
   SELECT product_id, min(price) AS lo, max(price) AS hi, count(*) AS n,
          CAST(sum(CAST(price AS DECIMAL(38,6))) * 1000000 AS HUGEINT) AS units
@@ -39,6 +44,10 @@ SELECT w.product_id,
 FROM w LEFT JOIN s ON w.product_id = s.product_id
 """
 
+
+FINITE_PRICE_SQL = finite_price_sql()
+PRICE_STAT_SQL = price_stat_sql()
+
 CITIES_BELOW_AVERAGE_SQL = f"""
 WITH ps AS ({PRICE_STAT_SQL}), fp AS ({FINITE_PRICE_SQL})
 SELECT DISTINCT fp.city_id FROM fp JOIN ps ON fp.product_id = ps.product_id

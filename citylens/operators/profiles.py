@@ -82,6 +82,34 @@ SELECT 'all', NULL::INT, NULL::TINYINT, count(*)::BIGINT FROM a
 """
 
 
+USERS_BY_COUNTRY_SQL = r"""
+WITH n AS (SELECT country_id, min(regexp_replace(country_name, '^\s+|\s+$', '', 'g')) AS country_name
+           FROM countries WHERE country_id IS NOT NULL GROUP BY country_id)
+SELECT d.country_id, n.country_name, count(*)::BIGINT AS user_cnt
+FROM demography d LEFT JOIN n ON n.country_id = d.country_id GROUP BY d.country_id, n.country_name
+"""
+
+COUNTRY_NAME_LOOKUP_SQL = r"""
+WITH t AS (SELECT country_id, NULLIF(regexp_replace(country_name, '^\s+|\s+$', '', 'g'), '') AS name
+           FROM countries WHERE country_id IS NOT NULL)
+SELECT country_id, min(name) AS country_name, count(DISTINCT name)::BIGINT AS name_cnt
+FROM t GROUP BY country_id
+"""
+
+DISTINCT_USER_PROFILES_SQL = "SELECT DISTINCT * FROM demography"
+
+STREAMING_USER_COUNTS_BY_CITY_SQL = """
+SELECT city_id, count(*)::BIGINT AS user_cnt, count(*) FILTER (WHERE gender = 1)::BIGINT AS men_cnt,
+       count(*) FILTER (WHERE gender = 2)::BIGINT AS women_cnt
+FROM demography GROUP BY city_id
+"""
+
+STREAMING_REGISTRATIONS_BY_DAY_SQL = """
+SELECT (DATE '1970-01-01' + CAST(floor(create_date / 86400000) AS INTEGER)) AS reg_day,
+       count(*)::BIGINT AS user_cnt
+FROM demography WHERE create_date IS NOT NULL GROUP BY 1
+"""
+
 def users_by_region_gender(users: DataFrame) -> DataFrame:
     """Profile rows per login region (NULL a region), split into men, women and others."""
     agg = users.groupBy("login_region").agg(

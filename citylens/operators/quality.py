@@ -88,6 +88,21 @@ LEFT JOIN product d ON d.product_id = p.product_id
 """
 
 
+NORMALIZED_CITY_NAMES_SQL = r"""
+WITH n AS (SELECT city_id, city_name AS original,
+                  NULLIF(regexp_replace(regexp_replace(nfc_normalize(city_name), '^\s+|\s+$', '', 'g'),
+                                        '\s+', ' ', 'g'), '') AS city_name
+           FROM city)
+SELECT city_id, city_name, original IS DISTINCT FROM city_name AS changed FROM n
+"""
+
+CITY_NAME_COLLISIONS_SQL = f"""
+WITH n AS ({NORMALIZED_CITY_NAMES_SQL})
+SELECT city_name, count(DISTINCT city_id)::BIGINT AS id_cnt, list_sort(list_distinct(list(city_id))) AS city_ids
+FROM n WHERE city_name IS NOT NULL AND city_id IS NOT NULL
+GROUP BY city_name HAVING count(DISTINCT city_id) >= 2
+"""
+
 def _known(ids: DataFrame, col: str, flag: str) -> DataFrame:
     return sized_broadcast(ids.where(F.col(col).isNotNull()).select(col).distinct()
                            .withColumn(flag, F.lit(True)))

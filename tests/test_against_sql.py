@@ -59,6 +59,15 @@ CASES = {
     "price_outliers": (jobs.price_outliers, rk.PRICE_OUTLIERS_SQL),
     "product_price_rank_in_city": (jobs.product_price_rank_in_city, rk.PRODUCT_PRICE_RANK_IN_CITY_SQL),
     "watchlist_monthly_prices": (jobs.watchlist_monthly_prices, pl.WATCHLIST_MONTHLY_PRICES_SQL),
+    "ingest_price_lines": (jobs.ingest_price_lines, pl.INGEST_PRICE_LINES_SQL),
+    "quarantine_price_lines": (jobs.quarantine_price_lines, pl.QUARANTINE_PRICE_LINES_SQL),
+    "price_lines_file_summary": (jobs.price_lines_file_summary, pl.PRICE_LINES_FILE_SUMMARY_SQL),
+    "late_price_lines": (jobs.late_price_lines, pl.LATE_PRICE_LINES_SQL),
+    "refresh_price_stat_with_lines": (jobs.refresh_price_stat_with_lines, pl.REFRESH_PRICE_STAT_SQL),
+    "users_by_country": (jobs.users_by_country, prof.USERS_BY_COUNTRY_SQL),
+    "distinct_user_profiles": (jobs.distinct_user_profiles, prof.DISTINCT_USER_PROFILES_SQL),
+    "normalized_city_names": (jobs.normalized_city_names, qual.NORMALIZED_CITY_NAMES_SQL),
+    "city_name_collisions": (jobs.city_name_collisions, qual.CITY_NAME_COLLISIONS_SQL),
 }
 
 
