@@ -110,6 +110,13 @@ SELECT (DATE '1970-01-01' + CAST(floor(create_date / 86400000) AS INTEGER)) AS r
 FROM demography WHERE create_date IS NOT NULL GROUP BY 1
 """
 
+def city_users_and_prices_sql(all_cities_sql: str, basket_sql: str) -> str:
+    """SQL of the per-city profile summary beside the basket cost, from the two parts' SQL."""
+    return f"""
+SELECT a.city_id, a.user_cnt, a.age_avg, a.men_share, a.women_share, b.priced_cnt, b.basket_cost
+FROM ({all_cities_sql}) a LEFT JOIN ({basket_sql}) b ON a.city_id = b.city_id
+"""
+
 def users_by_region_gender(users: DataFrame) -> DataFrame:
     """Profile rows per login region (NULL a region), split into men, women and others."""
     agg = users.groupBy("login_region").agg(

@@ -32,6 +32,11 @@ WHERE product_id IS NOT NULL AND price > 0 AND NOT isinf(price) AND NOT isnan(pr
 GROUP BY ALL
 """
 
+FREQUENT_PRODUCTS_SQL = """
+WITH c AS (SELECT product_id, count(*) AS n FROM price WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT product_id, n::BIGINT AS approx_cnt FROM c WHERE n >= 0.01 * (SELECT sum(n) FROM c)
+"""
+
 TOP_PRODUCTS_BY_OBSERVATIONS_SQL = """
 WITH c AS (SELECT product_id, count(*) AS row_cnt FROM price WHERE product_id IS NOT NULL
            GROUP BY product_id),

@@ -65,6 +65,10 @@ CASES = {
     "late_price_lines": (jobs.late_price_lines, pl.LATE_PRICE_LINES_SQL),
     "refresh_price_stat_with_lines": (jobs.refresh_price_stat_with_lines, pl.REFRESH_PRICE_STAT_SQL),
     "users_by_country": (jobs.users_by_country, prof.USERS_BY_COUNTRY_SQL),
+    "frequent_products": (jobs.frequent_products_approx, sk.FREQUENT_PRODUCTS_SQL),
+    "city_users_and_prices": (jobs.city_users_and_prices,
+                              prof.city_users_and_prices_sql(demo.CITY_DEMOGRAPHY_ALL_CITIES_SQL,
+                                                             ps.CITY_BASKET_COST_SQL)),
     "distinct_user_profiles": (jobs.distinct_user_profiles, prof.DISTINCT_USER_PROFILES_SQL),
     "normalized_city_names": (jobs.normalized_city_names, qual.NORMALIZED_CITY_NAMES_SQL),
     "city_name_collisions": (jobs.city_name_collisions, qual.CITY_NAME_COLLISIONS_SQL),
