@@ -17,7 +17,7 @@ random split takes an explicit seed.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -154,11 +154,13 @@ def price_imputation(price: DataFrame, seed: int = 11) -> Evaluated:
     rows = _log_prices(price)
     train, held = rows.randomSplit([0.9, 0.1], seed)
     fit_part, valid = train.randomSplit([0.9, 0.1], seed + 1)
+    # The product-median baseline is the same fit with the city offsets off.
     with_city = fit_price_model(fit_part, True)
-    baseline_fit = fit_price_model(fit_part, False)
+    baseline_fit = replace(with_city, use_city=False)
     use_city = _median_abs_error(with_city, valid) <= _median_abs_error(baseline_fit, valid)
-    model = fit_price_model(train, use_city)
-    baseline = fit_price_model(train, False)
+    full = fit_price_model(train, True)
+    model = replace(full, use_city=use_city)
+    baseline = replace(full, use_city=False)
     metrics = {"use_city_offsets": use_city,
                "holdout_median_abs_log_error": _median_abs_error(model, held),
                "baseline_median_abs_log_error": _median_abs_error(baseline, held)}
