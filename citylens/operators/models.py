@@ -24,7 +24,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylens.functions.numeric import finite
@@ -103,7 +103,7 @@ def _log_prices(price: DataFrame) -> DataFrame:
             .select("city_id", "product_id", F.log(p).alias("y")))
 
 
-def _median(col: str) -> F.Column:
+def _median(col: str) -> Column:
     return F.percentile_approx(col, 0.5, MEDIAN_ACCURACY)
 
 
@@ -113,7 +113,7 @@ class PriceModel:
 
     product: DataFrame
     city: DataFrame
-    overall: F.Column
+    overall: Column
     use_city: bool
 
     def predict(self, rows: DataFrame) -> DataFrame:
