@@ -55,8 +55,10 @@ def ingest_price_lines(spark: SparkSession, lines: DataFrame, store_dir: str) ->
     """Append new valid lines to ``store_dir/price`` and invalid ones to ``store_dir/quarantine``.
 
     Lines whose ``line_id`` is already stored are skipped, so rerunning after a
-    stop (or delivering the same lines again) writes each line once.  Returns
-    the stored observations ``(line_id, city_id, product_id, price)``.
+    stop (or delivering the same lines again) writes each line once.  The
+    stored price table keeps ``line_id`` beside ``(city_id, product_id, price)``
+    so that the check and the rows are written in one append.  Returns the
+    stored observations ``(line_id, city_id, product_id, price)``.
     """
     price_path, quarantine_path = f"{store_dir}/price", f"{store_dir}/quarantine"
     _append_new(spark, parse_price_lines(lines), price_path, _LINE_FIELDS)
