@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylens.functions.numeric import as_decimal, exact_mean, finite
-from citylens.operators.joins import sized_broadcast
+from citylens.operators.joins import salted_lookup_join, sized_broadcast
 
 PRODUCT_PRICE_MEDIAN_SQL = """
 SELECT product_id, count(*)::BIGINT AS obs_cnt, median(price)::DOUBLE AS median_price
@@ -113,15 +113,16 @@ def product_price_median(price: DataFrame) -> DataFrame:
 def price_percent_rank(price: DataFrame) -> DataFrame:
     """Every finite price row with its percent rank inside its product (0 cheapest, 1 dearest).
 
-    Rows are joined back to the ranks on ``(product, price)``; a hot pair is
-    split by adaptive execution's skew-join handling, since the rank side has
-    one row per pair.
+    Rows are joined back to the ranks on ``(product, price)``.  The rank table
+    knows how many rows carry each pair, so a hot pair is salted explicitly
+    (``salted_lookup_join``) instead of leaving one task with all its rows.
     """
     rows = _finite_prices(price)
     ranks = value_ranks(rows, "product_id", "price")
     pct = F.when(F.col("n") > 1, F.col("below") / (F.col("n") - 1)).otherwise(F.lit(0.0))
-    return (rows.join(ranks, ["product_id", "price"])
-            .select("city_id", "product_id", "price", pct.cast("double").alias("pct_rank")))
+    lookup = ranks.select("product_id", "price", "cnt", pct.cast("double").alias("pct_rank"))
+    return (salted_lookup_join(rows, lookup, ["product_id", "price"], "cnt")
+            .select("city_id", "product_id", "price", "pct_rank"))
 
 
 def price_outliers(price: DataFrame, factor: float = 10.0) -> DataFrame:
