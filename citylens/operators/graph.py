@@ -14,6 +14,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# DuckDB SQL of the crosswalk components, for the tests: the transitive
+# closure of "same component" between the two sides (fine for a dimension).
+CITY_ID_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT ok_city_id AS ok, rs_city_id AS rs FROM rs_city
+  WHERE ok_city_id IS NOT NULL AND rs_city_id IS NOT NULL
+),
+reach(ok, rs) AS (
+  SELECT ok, rs FROM e
+  UNION
+  SELECT r.ok, e2.rs FROM reach r JOIN e e1 ON e1.rs = r.rs JOIN e e2 ON e2.ok = e1.ok
+),
+ok_comp AS (SELECT ok, min(rs) AS component_id FROM reach GROUP BY ok),
+rs_comp AS (SELECT r.rs, min(o.component_id) AS component_id
+            FROM reach r JOIN ok_comp o ON o.ok = r.ok GROUP BY r.rs)
+SELECT 'ok' AS side, ok AS id, component_id FROM ok_comp
+UNION ALL
+SELECT 'rs', rs, component_id FROM rs_comp
+"""
+
 
 def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
     """Component label of every node of a bipartite graph, as the least ``right`` id reachable.

@@ -10,6 +10,7 @@ import pytest
 
 from citylens.operators import demographics as demo
 from citylens.operators import extremes as ext
+from citylens.operators import graph
 from citylens.operators import price_lines as pl
 from citylens.operators import price_stats as ps
 from citylens.operators import profiles as prof
@@ -66,6 +67,7 @@ CASES = {
     "refresh_price_stat_with_lines": (jobs.refresh_price_stat_with_lines, pl.REFRESH_PRICE_STAT_SQL),
     "users_by_country": (jobs.users_by_country, prof.USERS_BY_COUNTRY_SQL),
     "frequent_products": (jobs.frequent_products_approx, sk.FREQUENT_PRODUCTS_SQL),
+    "city_id_components": (jobs.city_id_components, graph.CITY_ID_COMPONENTS_SQL),
     "city_users_and_prices": (jobs.city_users_and_prices,
                               prof.city_users_and_prices_sql(demo.CITY_DEMOGRAPHY_ALL_CITIES_SQL,
                                                              ps.CITY_BASKET_COST_SQL)),
