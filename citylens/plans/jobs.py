@@ -435,17 +435,27 @@ def price_level_correlation_with_age(spark: SparkSession, base_dir: str) -> Data
     return pidx.price_level_correlation_with_age(ages, pidx.city_price_index(t.price))
 
 
-def gender_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Predicted gender for profiles without one; logs the held-out accuracy."""
+def report_metrics(spark: SparkSession, name: str, metrics: dict, out_dir: str | None = None) -> str:
+    """Write a model's held-out figures as a one-row JSON table and log them; returns the folder."""
+    path = out_dir or scratch_dir(spark, f"{name}_metrics")
+    row = {k: (float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else v)
+           for k, v in metrics.items()}
+    spark.createDataFrame([row]).coalesce(1).write.mode("overwrite").json(path)
+    _log.info("%s held-out figures %s written to %s", name, metrics, path)
+    return path
+
+
+def gender_classifier(spark: SparkSession, base_dir: str, metrics_dir: str | None = None) -> DataFrame:
+    """Predicted gender for profiles without one; reports the held-out accuracy."""
     result = models.gender_classifier(_users(spark, base_dir))
-    _log.info("gender classifier: %s", result.metrics)
+    report_metrics(spark, "gender_classifier", result.metrics, metrics_dir)
     return result.predictions
 
 
-def missing_price_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Imputed prices for rows with a missing or unusable price; logs held-out errors."""
+def missing_price_imputation(spark: SparkSession, base_dir: str, metrics_dir: str | None = None) -> DataFrame:
+    """Imputed prices for rows with a missing or unusable price; reports both held-out errors."""
     result = models.price_imputation(_price(spark, base_dir))
-    _log.info("price imputation: %s", result.metrics)
+    report_metrics(spark, "price_imputation", result.metrics, metrics_dir)
     return result.predictions
 
 

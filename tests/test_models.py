@@ -99,3 +99,11 @@ def test_city_clusters_shape(spark, base):
     rows = clusters.collect()
     assert len({r.city_id for r in rows}) == len(rows)
     assert {r.cluster for r in rows} <= set(range(4))
+
+
+def test_classifier_job_writes_its_figures(spark):
+    import tempfile
+    out = tempfile.mkdtemp(prefix="citylens-metrics-") + "/m"
+    jobs.gender_classifier(spark, data_dir("sf0.001"), metrics_dir=out)
+    row = spark.read.json(out).first()
+    assert 0.0 <= row.holdout_accuracy <= 1.0 and row.holdout_rows > 0
