@@ -89,8 +89,8 @@ def frequent_products(price: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counting per product is one pass with a map-side combine, whose shuffle
     carries one partial count per product and task; the saved counts give the
-    total too, so the table is read once.  The counts reported are exact, which the approximate
-    contract allows.
+    total too, so the table is read once.  The counts reported are exact, which
+    is within any approximation bound.
     """
     counts = (price.where(F.col("product_id").isNotNull())
               .groupBy("product_id").agg(F.count("*").alias("approx_cnt"))).checkpoint()
