@@ -65,6 +65,18 @@ class Tables:
             users=load_table(spark, base_dir, "demography"),
         )
 
+    @classmethod
+    def from_delimited(cls, spark: SparkSession, paths: dict[str, str]) -> "Tables":
+        """The tables from delivered text files, ``paths`` keyed by table name.
+
+        Keys: ``price``, ``products_for_stat``, ``city``, ``product``, ``rs_city``
+        and ``demography``; each path is a file or a folder of part files.
+        """
+        def r(name: str) -> DataFrame:
+            return read_delimited(spark, paths[name], name)
+        return cls(price=r("price"), watchlist=r("products_for_stat"), city=r("city"),
+                   product=r("product"), crosswalk=r("rs_city"), users=r("demography"))
+
 
 def scan_watchlist(spark: SparkSession, path: str) -> DataFrame:
     """The tab-separated watchlist of product ids to report on."""

@@ -107,3 +107,26 @@ def test_padded_name_drops_out_after_file_handover(spark, tables):
     out = tempfile.mkdtemp(prefix="citylens-staged-")
     staged = {r[0] for r in _rows(run_staged_reports(spark, padded, out))}
     assert "Alpha" not in staged and " Alpha " not in staged
+
+
+def test_text_files_and_parquet_give_the_same_reports(spark):
+    """Tables written out in the delivered text formats give the reports the Parquet tables give."""
+    from citylens.sources.schemas import SEPARATORS
+    from tests.conftest import bag, data_dir
+    base = data_dir("sf0.001")
+    parquet = Tables.from_dir(spark, base)
+    out = tempfile.mkdtemp(prefix="citylens-text-")
+    frames = {"price": parquet.price, "products_for_stat": parquet.watchlist, "city": parquet.city,
+              "product": parquet.product, "rs_city": parquet.crosswalk, "demography": parquet.users}
+    for name, df in frames.items():
+        # Quoting keeps names with the separator intact; the spaces around names
+        # are trimmed by the writer, so the city and product names come back trimmed.
+        df.write.option("sep", SEPARATORS[name]).option("header", "false").csv(f"{out}/{name}")
+    text = Tables.from_delimited(spark, {name: f"{out}/{name}" for name in frames})
+    a = build_reports(parquet, materialize=False)
+    b = build_reports(text, materialize=False)
+    # A NULL watchlist id is written as a blank line, which text readers skip,
+    # so its all-NULL row exists only on the Parquet side.
+    from_parquet = [r for r in a.price_stat.collect() if r.product_id is not None]
+    assert bag(from_parquet) == bag(b.price_stat.collect())
+    assert {r.user_cnt for r in a.ok_dem.collect()} == {r.user_cnt for r in b.ok_dem.collect()}
