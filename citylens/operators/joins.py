@@ -40,8 +40,9 @@ def salted_lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], weig
     ``keys`` plus salt.  Ordinary keys keep salt 0.
     """
     salts = F.greatest(F.lit(1), F.ceil(F.col(weight) / F.lit(rows_per_salt))).cast("int")
-    table = lookup.withColumn("_salts", salts)
-    hot = sized_broadcast(table.where(F.col("_salts") > 1).select(*keys, "_salts").checkpoint())
+    # Saved once: both the hot keys and the salted lookup side read it.
+    table = lookup.withColumn("_salts", salts).checkpoint()
+    hot = sized_broadcast(table.where(F.col("_salts") > 1).select(*keys, "_salts"))
     salted_rows = (rows.join(hot, keys, "left")
                    .withColumn("_salt", F.floor(F.rand(seed) * F.coalesce(F.col("_salts"), F.lit(1)))
                                .cast("int"))
