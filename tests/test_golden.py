@@ -130,3 +130,14 @@ def test_text_files_and_parquet_give_the_same_reports(spark):
     from_parquet = [r for r in a.price_stat.collect() if r.product_id is not None]
     assert bag(from_parquet) == bag(b.price_stat.collect())
     assert {r.user_cnt for r in a.ok_dem.collect()} == {r.user_cnt for r in b.ok_dem.collect()}
+
+
+def test_staged_run_resumes_at_stage_three(spark, tables):
+    out = tempfile.mkdtemp(prefix="citylens-staged-")
+    run_staged_reports(spark, tables, out, stop_after=2)
+    assert os.path.exists(os.path.join(out, "ok_dem", "_SUCCESS"))
+    assert not os.path.exists(os.path.join(out, "product_stat"))
+    before = {d: sorted(os.listdir(os.path.join(out, d))) for d in ("price_stat", "ok_dem")}
+    result = run_staged_reports(spark, tables, out)
+    assert {d: sorted(os.listdir(os.path.join(out, d))) for d in before} == before
+    assert sorted(_rows(result), key=repr) == golden.EXPECTED_PRODUCT_STAT
