@@ -27,7 +27,7 @@ from citylens.operators import quality as qual
 from citylens.operators import ranking as rk
 from citylens.operators import sketches as sk
 from citylens.plans.reports import run_all_reports, run_staged_reports
-from citylens.sources.reports import scratch_dir, write_report
+from citylens.sources.reports import read_report, scratch_dir, write_report
 from citylens.sources.tables import Tables, load_table
 from citylens.streaming import jobs as st
 
@@ -47,10 +47,14 @@ def _report2(spark: SparkSession, base_dir: str, as_of: dt.date | str = REPORT_D
 
 
 def price_stat_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Report 1, written as one headed ';'-separated file; returns the report rows."""
-    report = _report1(spark, base_dir).checkpoint()
-    write_report(report, out_dir or scratch_dir(spark, "price_stat"))
-    return report
+    """Report 1, written as one headed ';'-separated file; returns the rows of that file.
+
+    The report holds only ids and numbers, which the file keeps exactly, so the
+    written file is the result: the report is computed once, by the write.
+    """
+    path = out_dir or scratch_dir(spark, "price_stat")
+    write_report(_report1(spark, base_dir), path)
+    return read_report(spark, path, "price_stat")
 
 
 def city_demography_report(spark: SparkSession, base_dir: str, out_dir: str | None = None,
