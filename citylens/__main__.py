@@ -32,6 +32,7 @@ def available_jobs() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m citylens", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=available_jobs())
     parser.add_argument("tables_dir")

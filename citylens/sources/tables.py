@@ -56,6 +56,7 @@ class Tables:
 
     @classmethod
     def from_dir(cls, spark: SparkSession, base_dir: str) -> "Tables":
+        """The tables stored as ``<base_dir>/<name>.parquet``."""
         return cls(
             price=load_table(spark, base_dir, "price"),
             watchlist=load_table(spark, base_dir, "products_for_stat"),
