@@ -1,17 +1,16 @@
-"""Connected components of bipartite id graphs (crosswalk links, city-product observations).
-
-Labels propagate by alternating grouped minimums over the edge table: each
-right node takes the least label of its left neighbours' labels, each left node
-the least of its right neighbours'.  Every round is two joins and two grouped
-aggregates, so a high-degree node is combined by partial aggregation.  The
-label table is checkpointed after each round to cut lineage, and the loop
-stops when no label changes (the number of rounds follows the graph's
-diameter, which is small for these id graphs).
+"""Connected components of graphs whose edges are a DataFrame.
+
+Each round links every node's neighbours to the least of them, first among the
+larger neighbours and then among the smaller ones.  That halves the length of
+chains, so the number of rounds grows with the logarithm of the longest chain.
+Least neighbours are grouped minimums, combined inside each task, so a node with
+many neighbours burdens no single task.  The edges are checkpointed after each
+round, which cuts lineage and survives lost executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # DuckDB SQL of the crosswalk components, for the tests: the transitive
@@ -35,30 +34,49 @@ SELECT 'rs', rs, component_id FROM rs_comp
 """
 
 
-def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> tuple[DataFrame, DataFrame]:
+def component_labels(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """The component of every node that has an edge: ``id`` and ``component_id``, the least id in it.
+
+    ``edges`` links ids of one orderable type; their direction does not matter.
+    Edges with a NULL end add nothing.
+    """
+    e = (edges.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
+         .where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct().checkpoint())
+    state = None
+    while True:
+        both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        larger = both.where(F.col("v") >= F.col("u")).join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        # A node without a smaller neighbour is the least of its own.
+        larger = larger.where(F.col("u") != F.col("v")).distinct()
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = larger.join(least, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
+        e = smaller.where(F.col("u") != F.col("v")).distinct().checkpoint()
+        before, state = state, tuple(e.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+        if state == before:
+            break
+    return e.select(F.col("u").alias("id"), F.col("v").alias("component_id")).unionByName(
+        e.select(F.col("v").alias("id"), F.col("v").alias("component_id")).distinct())
+
+
+def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
     """Component label of every node of a bipartite graph, as the least ``right`` id reachable.
 
     ``edges`` holds ``(left, right)`` pairs with both ids non-NULL; repeats add
     nothing.  Returns ``(left labels, right labels)`` with columns
     ``(left, component_id)`` and ``(right, component_id)``.
     """
-    e = edges.select(left, right).distinct().checkpoint()
-    right_label = e.select(right).distinct().select(right, F.col(right).alias("component_id"))
-    for _ in range(max_rounds):
-        left_label = (e.join(right_label, right).groupBy(left)
-                      .agg(F.min("component_id").alias("component_id")))
-        new_right = (e.join(left_label, left).groupBy(right)
-                     .agg(F.min("component_id").alias("component_id"))).checkpoint()
-        changed = (new_right.join(right_label.withColumnRenamed("component_id", "_old"), right)
-                   .where(F.col("component_id") != F.col("_old")).limit(1).count())
-        right_label = new_right
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    left_label = (e.join(right_label, right).groupBy(left)
-                  .agg(F.min("component_id").alias("component_id")))
-    return left_label, right_label
+    def node(side: int, column: str) -> Column:
+        return F.struct(F.lit(side).alias("side"), F.col(column).cast("long").alias("id"))
+
+    # Right ids sort before left ones, so the least node of a component is its least right id.
+    labels = component_labels(edges.select(node(1, left).alias("a"), node(0, right).alias("b")), "a", "b").checkpoint()
+
+    def of(side: int, column: str) -> DataFrame:
+        return labels.where(F.col("id.side") == side).select(F.col("id.id").alias(column),
+                                                             F.col("component_id.id").alias("component_id"))
+
+    return of(1, left), of(0, right)
 
 
 def city_id_components(crosswalk: DataFrame) -> DataFrame:
