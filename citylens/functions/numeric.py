@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 PRICE_SCALE = 6
 PRICE_DECIMAL = f"decimal(38,{PRICE_SCALE})"
 
+# From here on a double has no decimals left, so such prices are summed as doubles;
+# below it a decimal sum has room for more rows than any table holds.
+LARGE_PRICE = 1e16
+
 
 def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -34,8 +38,15 @@ def finite(col: Column | str) -> Column:
 
 
 def as_decimal(col: Column | str) -> Column:
-    """A finite double as the exact value of its shortest decimal text; else NULL."""
-    return finite(col).try_cast(PRICE_DECIMAL)
+    """A double below ``LARGE_PRICE`` as the exact value of its shortest decimal text; else NULL."""
+    c = _col(col)
+    return F.when(F.abs(c) < LARGE_PRICE, c).try_cast(PRICE_DECIMAL)
+
+
+def price_total(col: Column | str) -> Column:
+    """Aggregate of finite prices for :func:`exact_mean`: their exact sum, and what large ones need."""
+    exact = as_decimal(col)
+    return F.struct(F.sum(exact).alias("exact"), F.count(exact).alias("exact_cnt"), F.sum(_col(col)).alias("approx"))
 
 
 def round_ratio(num: Column, den: Column, digits: int = 2) -> Column:
@@ -55,19 +66,21 @@ def decimal_units(dec_sum: Column) -> Column:
     return (dec_sum * F.lit(10 ** PRICE_SCALE)).cast("decimal(38,0)")
 
 
-def exact_mean(dec_sum: Column, count: Column, digits: int = 2) -> Column:
-    """Exact mean of prices summed with :func:`as_decimal`, rounded half away from zero.
+def exact_mean(total: Column, count: Column, digits: int = 2) -> Column:
+    """Exact mean of ``count`` prices summed with :func:`price_total`, rounded half away from zero.
 
     The sum holds millionths, so the mean is ``units / (count * 10^6)``; rounding it
     to ``digits`` decimals stays in integer arithmetic and never depends on the
-    order in which partial sums were combined.
+    order in which partial sums were combined.  With a price of ``LARGE_PRICE`` or
+    more among them the mean is that of doubles.
     """
     shift = 10 ** (PRICE_SCALE - digits)
     scale = 10 ** digits
-    units = decimal_units(dec_sum)
+    units = decimal_units(total["exact"])
     den = count * F.lit(shift)
     q = int_div(F.abs(units) * F.lit(2) + den, den * F.lit(2))
-    return F.when(count > 0, (F.signum(units) * q / F.lit(float(scale))).cast("double"))
+    exact = (F.signum(units) * q / F.lit(float(scale))).cast("double")
+    return F.when(count > 0, F.when(total["exact_cnt"] == count, exact).otherwise(F.round(total["approx"] / count, digits)))
 
 
 def round_money(col: Column | str, digits: int = 2) -> Column:
@@ -77,5 +90,5 @@ def round_money(col: Column | str, digits: int = 2) -> Column:
 
 def decimal_difference(high: Column | str, low: Column | str, digits: int = 2) -> Column:
     """``high - low`` computed on the prices' decimal values, rounded half away from zero."""
-    diff = _col(high).try_cast(PRICE_DECIMAL) - _col(low).try_cast(PRICE_DECIMAL)
-    return F.round(diff, digits).cast("double")
+    diff = as_decimal(high) - as_decimal(low)
+    return F.coalesce(F.round(diff, digits).cast("double"), F.round(_col(high) - _col(low), digits))

@@ -119,7 +119,7 @@ def city_price_extremes(names: DataFrame, city: DataFrame, price: DataFrame) ->
     rows, product ids possibly NULL (such rows do not set bounds but can match
     them).
 
-    Plan: the pairs are few (bounded by the city dimension) and broadcast into
+    Plan: the pairs are saved and, when few, broadcast into
     a semi join that filters the price scan.  The chosen cities' prices are
     collapsed once into distinct (city, product, price) values with their
     multiplicity, a partial aggregate, so a hot city is combined map-side; that
@@ -129,19 +129,19 @@ def city_price_extremes(names: DataFrame, city: DataFrame, price: DataFrame) ->
     """
     chosen = names.where(F.col("city_name").isNotNull()).select("city_name").distinct()
     pairs = (sized_broadcast(city.select("city_name", "city_id").where(F.col("city_id").isNotNull()))
-             .join(F.broadcast(chosen), "city_name")
-             .distinct())
+             .join(chosen, "city_name")
+             .distinct().checkpoint())
     ids = pairs.select("city_id").distinct()
     values = (price.where(F.col("city_id").isNotNull())
               .select("city_id", "product_id", finite("price").alias("price"))
               .where(F.col("price").isNotNull())
-              .join(F.broadcast(ids), "city_id", "left_semi")
+              .join(sized_broadcast(ids), "city_id", "left_semi")
               .groupBy("city_id", "product_id", "price").agg(F.count("*").alias("cnt"))
               .checkpoint())
     bounds = (values.where(F.col("product_id").isNotNull())
               .groupBy("city_id")
               .agg(F.min("price").alias("lo"), F.max("price").alias("hi")))
-    sides = (values.join(F.broadcast(bounds), "city_id")
+    sides = (values.join(bounds, "city_id")
              .where((F.col("price") == F.col("lo")) | (F.col("price") == F.col("hi")))
              .select("city_id", "product_id", "lo", "hi",
                      F.when(F.col("price") == F.col("lo"), F.col("cnt")).otherwise(0).alias("lo_n"),
@@ -156,7 +156,7 @@ def city_price_extremes(names: DataFrame, city: DataFrame, price: DataFrame) ->
     paired = (low_rows.join(high, "city_id")
               .withColumn("rep", F.explode(F.array_repeat(F.lit(1), F.col("hi_n").cast("int"))))
               .drop("rep", "lo_n", "hi_n"))
-    return (F.broadcast(pairs).join(paired, "city_id")
+    return (sized_broadcast(pairs).join(paired, "city_id")
             .select("city_name", "city_id", "min_product_id", "max_product_id",
                     F.col("lo").alias("min_price"), F.col("hi").alias("max_price")))
 

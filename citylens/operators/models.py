@@ -133,7 +133,7 @@ class PriceModel:
 def fit_price_model(train: DataFrame, use_city: bool = True) -> PriceModel:
     """Fit product medians and city offsets (median residual per city) on log prices ``y``."""
     product = train.groupBy("product_id").agg(_median("y").alias("m_p")).checkpoint()
-    overall = train.agg(_median("y")).scalar()
+    overall = F.lit(train.agg(_median("y")).first()[0]).cast("double")
     city = (train.join(sized_broadcast(product), "product_id")
             .groupBy("city_id").agg(_median(F.col("y") - F.col("m_p")).alias("off_c"))).checkpoint()
     return PriceModel(product, city, overall, use_city)
@@ -152,42 +152,53 @@ def price_imputation(price: DataFrame, seed: int = 11) -> Evaluated:
     model and of the product-median baseline are reported.
     """
     rows = _log_prices(price)
-    train, held = rows.randomSplit([0.9, 0.1], seed)
-    fit_part, valid = train.randomSplit([0.9, 0.1], seed + 1)
+    # Equal rows share a draw, which the scans of the table repeat without sorting it.
+    draw = F.pmod(F.xxhash64("city_id", "product_id", "y", F.lit(seed)), F.lit(100))
+    train, held = rows.where(draw >= 10), rows.where(draw < 10)
+    fit_part, valid = train.where(draw >= 19), train.where(draw < 19)
     # The product-median baseline is the same fit with the city offsets off.
     with_city = fit_price_model(fit_part, True)
     baseline_fit = replace(with_city, use_city=False)
     use_city = _median_abs_error(with_city, valid) <= _median_abs_error(baseline_fit, valid)
-    full = fit_price_model(train, True)
-    model = replace(full, use_city=use_city)
-    baseline = replace(full, use_city=False)
+    measured = fit_price_model(train, True)
+    model, baseline = replace(measured, use_city=use_city), replace(measured, use_city=False)
     metrics = {"use_city_offsets": use_city,
                "holdout_median_abs_log_error": _median_abs_error(model, held),
                "baseline_median_abs_log_error": _median_abs_error(baseline, held)}
+    # Held-out rows only measure; what is delivered rests on every observed price.
+    final = replace(fit_price_model(rows, True), use_city=use_city)
     p = finite("price")
     missing = price.where(F.col("city_id").isNotNull() & F.col("product_id").isNotNull() & p.isNull())
-    out = model.predict(missing.select("city_id", "product_id")).select(
+    out = final.predict(missing.select("city_id", "product_id")).select(
         "city_id", "product_id", F.exp("y_hat").alias("imputed_price"))
     return Evaluated(out, metrics)
 
 
+# The usual spread counts like that of so many prices in the spread of a product.
+SPREAD_WEIGHT = 10
+
+
 def price_anomaly_scores(price: DataFrame) -> DataFrame:
     """Every price row with its expected price and a robust anomaly score.
 
     ``score = |log(price) - log(expected)| / (1.4826 * MAD_product)``, where the
     expected price comes from the product-median-plus-city-offset model fitted
-    on all usable rows and MAD is the product's median absolute residual.
+    on all usable rows and MAD is the product's median absolute residual, drawn towards the usual one
+    for products with few prices.
     Rows without a positive finite price, or without both ids, get a NULL score.
     """
     model = fit_price_model(_log_prices(price), True)
     usable = _log_prices(price)
     spread = (model.predict(usable).groupBy("product_id")
-              .agg(_median(F.abs(F.col("y") - F.col("y_hat"))).alias("mad"))).checkpoint()
+              .agg(_median(F.abs(F.col("y") - F.col("y_hat"))).alias("mad"), F.count("*").alias("n"))).checkpoint()
+    usual = F.lit(spread.agg(_median("mad")).first()[0]).cast("double")
     p = finite("price")
     rows = price.select("city_id", "product_id", "price",
                         F.when(p > 0, F.log(p)).alias("y"))
     scored = model.predict(rows).join(spread, "product_id", "left")
-    scale = F.greatest(F.col("mad") * 1.4826, F.lit(1e-6))
+    # Few prices say little about their spread, so it is drawn towards that of most products.
+    mad = (F.col("n") * F.col("mad") + SPREAD_WEIGHT * usual) / (F.col("n") + SPREAD_WEIGHT)
+    scale = F.greatest(mad * 1.4826, F.lit(1e-6))
     ok = F.col("y").isNotNull() & F.col("city_id").isNotNull() & F.col("product_id").isNotNull()
     return scored.select(
         "city_id", "product_id", "price",
@@ -210,7 +221,7 @@ def city_price_clusters(price: DataFrame, watchlist: DataFrame, k: int = 4,
     width = ids.agg(F.count("*")).scalar()
     p = finite("price")
     cells = (price.where(F.col("city_id").isNotNull() & (p > 0))
-             .join(F.broadcast(ranked), "product_id")
+             .join(sized_broadcast(ranked), "product_id")
              .groupBy("city_id", "slot").agg(F.avg(F.log(p)).alias("y")))
     centred = cells.withColumn("v", F.col("y") - F.avg("y").over(Window.partitionBy("slot")))
     profiles = (centred.groupBy("city_id")

@@ -102,6 +102,8 @@ def fit_city_levels(cells: DataFrame, tol: float = 1e-12, max_iter: int = 1000)
         rz = rz_new
         state = state.select("city_id", "x", "r", "d",
                              (F.col("r") / F.col("d") + beta * F.col("p")).alias("p"))
+    if rr > max(tol, 1e-8) ** 2 * rr0:
+        raise RuntimeError(f"the fit of city price levels did not converge within {max_iter} steps")
     centred = state.select("city_id", "x").checkpoint()
     mean_b = centred.agg(F.avg("x")).scalar()
     return (centred.join(cities, "city_id")

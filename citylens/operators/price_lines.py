@@ -8,13 +8,13 @@ a stop, adds no line twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylens.functions.lines import file_date, is_valid_line, parsed_columns, utc_date
 from citylens.operators.joins import sized_broadcast
 from citylens.operators.price_stats import price_stat_sql, price_summary, rounded_stats
-from citylens.sources.reports import path_has_output
 
 _LINE_FIELDS = "line_id BIGINT, city_id BIGINT, product_id BIGINT, price DOUBLE"
 
@@ -68,8 +68,12 @@ def ingest_price_lines(spark: SparkSession, lines: DataFrame, store_dir: str) ->
 
 
 def _append_new(spark: SparkSession, rows: DataFrame, path: str, schema: str) -> None:
-    if path_has_output(spark, path):
+    # A stopped delivery may leave files without the marker of a finished write: they count as stored.
+    try:
         seen = spark.read.schema(schema).parquet(path).select("line_id")
+    except AnalysisException:
+        seen = None
+    if seen is not None:
         rows = rows.join(seen, "line_id", "left_anti")
     rows.write.mode("append").parquet(path)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylens.functions.numeric import as_decimal, exact_mean, finite, round_money
+from citylens.functions.numeric import exact_mean, finite, price_total, round_money
 from citylens.operators.joins import sized_broadcast
 
 # DuckDB SQL over the tables as named on disk, used by the tests as an
@@ -144,7 +144,7 @@ def price_summary(price: DataFrame, keys: list[str]) -> DataFrame:
              .agg(F.count("price").alias("obs_cnt"),
                   F.min("price").alias("lo"),
                   F.max("price").alias("hi"),
-                  F.sum(as_decimal("price")).alias("total")))
+                  price_total("price").alias("total")))
 
 
 def rounded_stats(summary: DataFrame, keys: list[str], with_count: bool = False) -> DataFrame:
@@ -204,10 +204,10 @@ def cities_below_average(price: DataFrame, stats: DataFrame) -> DataFrame:
     broadcast into a join whose inequality is checked per price row; the
     distinct city ids come out of a partial aggregate.
     """
-    means = stats.where(F.col("price_avg").isNotNull()).select("product_id", "price_avg")
+    means = stats.where(F.col("price_avg").isNotNull()).select("product_id", "price_avg").checkpoint()
     below = (price.select("city_id", "product_id", finite("price").alias("price"))
              .where(F.col("price").isNotNull() & F.col("product_id").isNotNull())
-             .join(F.broadcast(means), "product_id")
+             .join(sized_broadcast(means), "product_id")
              .where(F.col("price") < F.col("price_avg")))
     return below.select("city_id").distinct()
 
@@ -215,11 +215,11 @@ def cities_below_average(price: DataFrame, stats: DataFrame) -> DataFrame:
 def city_cheap_product_counts(price: DataFrame, watchlist: DataFrame, stats: DataFrame) -> DataFrame:
     """Per below-average city: watchlist products sold below their mean, and watchlist products priced."""
     ids = sized_broadcast(watchlist.where(F.col("product_id").isNotNull()).select("product_id").distinct())
-    means = stats.where(F.col("price_avg").isNotNull()).select("product_id", "price_avg")
+    means = stats.where(F.col("price_avg").isNotNull()).select("product_id", "price_avg").checkpoint()
     p = (price.select("city_id", "product_id", finite("price").alias("price"))
          .where(F.col("city_id").isNotNull() & F.col("price").isNotNull())
          .join(ids, "product_id", "left_semi")
-         .join(F.broadcast(means), "product_id", "left"))
+         .join(sized_broadcast(means), "product_id", "left"))
     per_product = (p.groupBy("city_id", "product_id")
                     .agg(F.max(F.col("price") < F.col("price_avg")).alias("cheap")))
     counts = (per_product.groupBy("city_id")
@@ -270,6 +270,7 @@ def city_basket_cost(price: DataFrame, watchlist: DataFrame) -> DataFrame:
     places, rounds the sum to 12 places (which restores a sum that is exactly
     on a half cent, as three-decimal prices often give) and then half away from
     zero to 2 decimals.
+    A city with a total of 1e18 or more for some product has its means summed as doubles.
     ``complete`` tells whether every distinct watchlist id is priced there.
     """
     ids_all = watchlist.where(F.col("product_id").isNotNull()).select("product_id").distinct()
@@ -278,12 +279,15 @@ def city_basket_cost(price: DataFrame, watchlist: DataFrame) -> DataFrame:
          .where(F.col("city_id").isNotNull() & F.col("price").isNotNull())
          .join(ids, "product_id", "left_semi"))
     means = (p.groupBy("city_id", "product_id")
-              .agg(F.sum(as_decimal("price")).cast("decimal(24,6)").alias("total"),
-                   F.count("*").cast("decimal(12,0)").alias("n"))
-              .select("city_id", (F.col("total") / F.col("n")).alias("mean")))
+              .agg(price_total("price").alias("total"), F.count("*").alias("n"))
+              .select("city_id", (F.col("total.approx") / F.col("n")).alias("approx"),
+                      F.when(F.col("total.exact_cnt") == F.col("n"), F.col("total.exact")).try_cast("decimal(24,6)").alias("exact"),
+                      F.col("n").cast("decimal(12,0)").alias("n"))
+              .select("city_id", "approx", (F.col("exact") / F.col("n")).alias("mean")))
     basket = means.groupBy("city_id").agg(
         F.count("*").alias("priced_cnt"),
-        F.round(F.round(F.sum("mean"), 12), 2).cast("double").alias("basket_cost"))
+        F.when(F.count("mean") == F.count("*"), F.round(F.round(F.sum("mean"), 12), 2).cast("double"))
+        .otherwise(F.round(F.sum("approx"), 2)).alias("basket_cost"))
     n_ids = ids_all.agg(F.count("*").alias("n_ids"))
     return basket.select(
         "city_id", "priced_cnt", "basket_cost",

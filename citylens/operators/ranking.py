@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citylens.functions.numeric import as_decimal, exact_mean, finite
+from citylens.functions.numeric import exact_mean, finite, price_total
 from citylens.operators.joins import salted_lookup_join, sized_broadcast
 
 PRODUCT_PRICE_MEDIAN_SQL = """
@@ -151,7 +151,7 @@ def product_price_rank_in_city(price: DataFrame) -> DataFrame:
          .where(F.col("city_id").isNotNull() & F.col("product_id").isNotNull()
                 & F.col("price").isNotNull()))
     means = (p.groupBy("city_id", "product_id")
-             .agg(F.sum(as_decimal("price")).alias("total"), F.count("*").alias("n"))
+             .agg(price_total("price").alias("total"), F.count("*").alias("n"))
              .select("city_id", "product_id", exact_mean(F.col("total"), F.col("n")).alias("avg_price")))
     w = Window.partitionBy("city_id").orderBy("avg_price")
     return means.select("city_id", "product_id", "avg_price",

@@ -484,8 +484,9 @@ def user_profile_upsert(spark: SparkSession, base_dir: str, table_dir: str | Non
     users = _users(spark, base_dir)
     cutoff = (epoch_day(as_of) + 1) * 86_400_000
     root = table_dir or scratch_dir(spark, "profiles")
-    stored = users.where(F.col("create_date") < cutoff)
-    updates = users.where(~(F.col("create_date") < cutoff) | F.col("create_date").isNull())
+    # An undated profile cannot be newer than a stored one, so it is stored first.
+    later = F.coalesce(F.col("create_date") >= cutoff, F.lit(False))
+    stored, updates = users.where(~later), users.where(later)
     prof.merge_profiles(stored, stored.limit(0)).write.mode("overwrite").parquet(f"{root}/v1")
     current = prof.merge_profiles(spark.read.parquet(f"{root}/v1"), updates)
     current.write.mode("overwrite").parquet(f"{root}/v2")

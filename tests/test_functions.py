@@ -8,7 +8,7 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from citylens.functions.numeric import as_decimal, decimal_difference, exact_mean, round_ratio
+from citylens.functions.numeric import decimal_difference, exact_mean, price_total, round_ratio
 from citylens.functions.people import age_years
 
 
@@ -39,7 +39,7 @@ def test_exact_mean_of_decimal_prices(spark):
     groups += [(1000, 1.00), (1000, 1.01), (1001, 10.006), (1002, 0.005), (1003, -0.005)]
     df = spark.createDataFrame(groups, "g int, price double").repartition(7)
     got = {r.g: r.m for r in df.groupBy("g").agg(
-        exact_mean(F.sum(as_decimal("price")), F.count("price")).alias("m")).collect()}
+        exact_mean(price_total("price"), F.count("price")).alias("m")).collect()}
     sums: dict = {}
     for g, p in groups:
         s, n = sums.get(g, (Fraction(0), 0))
