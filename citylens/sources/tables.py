@@ -10,16 +10,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylens.sources.schemas import SCHEMAS, SEPARATORS
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
-    """Select and cast ``df``'s columns to the declared schema of table ``name``."""
+def conform(df: DataFrame, name: str, *also: Column) -> DataFrame:
+    """Select and cast ``df``'s columns to the declared schema of table ``name``, followed by ``also``."""
     schema = SCHEMAS[name]
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *also)
 
 
 def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
