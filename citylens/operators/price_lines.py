@@ -8,6 +8,8 @@ a stop, adds no line twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,34 +57,42 @@ def ingest_price_lines(spark: SparkSession, lines: DataFrame, store_dir: str) ->
     """Append new valid lines to ``store_dir/price`` and invalid ones to ``store_dir/quarantine``.
 
     Lines whose ``line_id`` is already stored are skipped, so rerunning after a
-    stop (or delivering the same lines again) writes each line once.  The
-    stored price table keeps ``line_id`` beside ``(city_id, product_id, price)``
-    so that the check and the rows are written in one append.  Returns the
-    stored observations ``(line_id, city_id, product_id, price)``.
+    stop (or delivering the same lines again) writes each line once.  Both tables
+    are partitioned by the delivery date in the file name, and a delivery is
+    compared only with the stored lines of its own dates.  The price table keeps
+    ``line_id`` beside ``(city_id, product_id, price)`` so that the check and the
+    rows are written in one append.  Returns the stored observations
+    ``(line_id, city_id, product_id, price)``.
     """
     price_path, quarantine_path = f"{store_dir}/price", f"{store_dir}/quarantine"
-    _append_new(spark, parse_price_lines(lines), price_path, _LINE_FIELDS)
-    _append_new(spark, quarantine_price_lines(lines), quarantine_path,
-                "line_id BIGINT, file_name STRING, line_no INT, line STRING")
-    return spark.read.schema(_LINE_FIELDS).parquet(price_path)
+    dated = lines.withColumn("delivery_date", file_date("file_name"))
+    dates = [r["delivery_date"] for r in dated.select("delivery_date").distinct().collect()]
+    valid = dated.where(is_valid_line("line")).select("line_id", *parsed_columns("line"), "delivery_date")
+    invalid = dated.where(~is_valid_line("line")).select("line_id", "file_name", "line_no", "line", "delivery_date")
+    _append_new(spark, valid, price_path, dates)
+    _append_new(spark, invalid, quarantine_path, dates)
+    return spark.read.schema(f"{_LINE_FIELDS}, delivery_date DATE").parquet(price_path).drop("delivery_date")
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, path: str, schema: str) -> None:
+def _append_new(spark: SparkSession, rows: DataFrame, path: str, dates: list[dt.date | None]) -> None:
     # A stopped delivery may leave files without the marker of a finished write: they count as stored.
     try:
-        seen = spark.read.schema(schema).parquet(path).select("line_id")
+        stored = spark.read.schema("line_id BIGINT, delivery_date DATE").parquet(path)
     except AnalysisException:
-        seen = None
-    if seen is not None:
-        rows = rows.join(seen, "line_id", "left_anti")
-    rows.write.mode("append").parquet(path)
+        stored = None
+    if stored is not None:
+        same_dates = F.col("delivery_date").isin([d for d in dates if d is not None])
+        if None in dates:
+            same_dates = same_dates | F.col("delivery_date").isNull()
+        rows = rows.join(stored.where(same_dates).select("line_id"), "line_id", "left_anti")
+    # Gathers each date's rows into few files, and splits a date that has very many.
+    rows.hint("rebalance", "delivery_date").write.mode("append").partitionBy("delivery_date").parquet(path)
 
 
 def merged_observations(price: DataFrame, stored_lines: DataFrame) -> DataFrame:
-    """The bag union of the price table and the stored parsed lines, one copy per ``line_id``."""
-    once = stored_lines.dropDuplicates(["line_id"]).select("city_id", "product_id", "price")
-    return price.select("city_id", "product_id", "price").unionByName(once)
-
+    """The bag union of the price table and the stored parsed lines, which hold each line once."""
+    columns = ["city_id", "product_id", "price"]
+    return price.select(columns).unionByName(stored_lines.select(columns))
 
 
 # DuckDB SQL of the raw-line queries, for the tests: the validity rule
