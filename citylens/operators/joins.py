@@ -25,27 +25,3 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def salted_lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], weight: str,
-                       rows_per_salt: int = 1_000_000, seed: int = 17) -> DataFrame:
-    """Inner-join ``rows`` to ``lookup`` (one row per key), spreading hot keys over many tasks.
-
-    ``lookup[weight]`` is the number of ``rows`` carrying each key.  A key
-    holding more than ``rows_per_salt`` rows gets ``ceil(weight / rows_per_salt)``
-    salts: its rows draw a salt at random and its lookup row is repeated once per
-    salt, so no task receives more than about ``rows_per_salt`` rows of one key.
-    The hot keys are few (at most ``rows / rows_per_salt``) and reach the rows
-    through a size-checked broadcast, so the rows are shuffled only once, by
-    ``keys`` plus salt.  Ordinary keys keep salt 0.
-    """
-    salts = F.greatest(F.lit(1), F.ceil(F.col(weight) / F.lit(rows_per_salt))).cast("int")
-    # Saved once: both the hot keys and the salted lookup side read it.
-    table = lookup.withColumn("_salts", salts).checkpoint()
-    hot = sized_broadcast(table.where(F.col("_salts") > 1).select(*keys, "_salts"))
-    salted_rows = (rows.join(hot, keys, "left")
-                   .withColumn("_salt", F.floor(F.rand(seed) * F.coalesce(F.col("_salts"), F.lit(1)))
-                               .cast("int"))
-                   .drop("_salts"))
-    spread = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
-    return salted_rows.join(spread, [*keys, "_salt"]).drop("_salt")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylens.functions.numeric import exact_mean, finite, price_total
-from citylens.operators.joins import salted_lookup_join, sized_broadcast
+from citylens.operators.joins import sized_broadcast
 
 PRODUCT_PRICE_MEDIAN_SQL = """
 SELECT product_id, count(*)::BIGINT AS obs_cnt, median(price)::DOUBLE AS median_price
@@ -64,12 +64,14 @@ FROM r
 """
 
 
-def value_ranks(df: DataFrame, key: str, value: str) -> DataFrame:
+def value_ranks(df: DataFrame, key: str, value: str, *also: str) -> DataFrame:
     """Per distinct ``(key, value)``: ``cnt`` rows, ``below`` rows of the key with a smaller value, ``n`` rows of the key.
 
-    A NULL key is a group of its own; NULL values should be removed by the caller.
+    With further columns ``also`` there is a row per distinct combination of all of
+    them, and equal values still share ``below``.  A NULL key is a group of its own;
+    NULL values should be removed by the caller.
     """
-    distinct = df.groupBy(key, value).agg(F.count("*").alias("cnt"))
+    distinct = df.groupBy(key, value, *also).agg(F.count("*").alias("cnt"))
     tagged = (distinct.repartitionByRange(key, value)
               .withColumn("_part", F.spark_partition_id())
               .checkpoint())
@@ -79,12 +81,25 @@ def value_ranks(df: DataFrame, key: str, value: str) -> DataFrame:
         F.col(key).alias("_key"), F.col("_part").alias("_opart"),
         (F.sum("_part_cnt").over(by_part) - F.col("_part_cnt")).alias("_before"),
         F.sum("_part_cnt").over(Window.partitionBy(key)).alias("n"))
-    local = (Window.partitionBy("_part", key).orderBy(value)
-             .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = tagged.withColumn("_local", F.coalesce(F.sum("cnt").over(local), F.lit(0)))
+    # The running sum takes in all rows of the same value, which are then taken off again.
+    upto = F.sum("cnt").over(Window.partitionBy("_part", key).orderBy(value))
+    same_value = F.sum("cnt").over(Window.partitionBy("_part", key, value)) if also else F.col("cnt")
+    ranked = tagged.withColumn("_local", upto - same_value)
     same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_part") == F.col("_opart"))
     return (ranked.join(offsets, same)
-            .select(key, value, "cnt", (F.col("_before") + F.col("_local")).alias("below"), "n"))
+            .select(key, value, *also, "cnt", (F.col("_before") + F.col("_local")).alias("below"), "n"))
+
+
+def repeated(df: DataFrame, count: str, at_once: int = 100_000) -> DataFrame:
+    """Each row of ``df`` as often as its column ``count`` says, without that column.
+
+    Rows are repeated in two steps, so that no array holds more than ``at_once``
+    elements or the number of such steps.
+    """
+    left = F.col(count) - F.col("_step") * at_once
+    return (df.withColumn("_step", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(count) - 1) / at_once))))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.least(left, F.lit(at_once)))))
+            .drop("_step", "_copy", count))
 
 
 def _finite_prices(price: DataFrame) -> DataFrame:
@@ -113,16 +128,12 @@ def product_price_median(price: DataFrame) -> DataFrame:
 def price_percent_rank(price: DataFrame) -> DataFrame:
     """Every finite price row with its percent rank inside its product (0 cheapest, 1 dearest).
 
-    Rows are joined back to the ranks on ``(product, price)``.  The rank table
-    knows how many rows carry each pair, so a hot pair is salted explicitly
-    (``salted_lookup_join``) instead of leaving one task with all its rows.
+    The table is read once: equal rows are counted, ranked and then repeated as
+    often as they were counted, so nothing is joined back to the single rows.
     """
-    rows = _finite_prices(price)
-    ranks = value_ranks(rows, "product_id", "price")
+    ranks = value_ranks(_finite_prices(price), "product_id", "price", "city_id")
     pct = F.when(F.col("n") > 1, F.col("below") / (F.col("n") - 1)).otherwise(F.lit(0.0))
-    lookup = ranks.select("product_id", "price", "cnt", pct.cast("double").alias("pct_rank"))
-    return (salted_lookup_join(rows, lookup, ["product_id", "price"], "cnt")
-            .select("city_id", "product_id", "price", "pct_rank"))
+    return repeated(ranks.select("city_id", "product_id", "price", pct.cast("double").alias("pct_rank"), "cnt"), "cnt")
 
 
 def price_outliers(price: DataFrame, factor: float = 10.0) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from citylens.functions.numeric import finite
 from citylens.functions.people import REPORT_DATE, age_years
 from citylens.operators.joins import sized_broadcast
-from citylens.operators.ranking import value_ranks
 from citylens.operators.topk import top_k_with_ties
 
 # Relative rank error of the quantile sketches: 1 / accuracy.
@@ -108,37 +107,28 @@ def top_products_by_observations(price: DataFrame, k: int = 20) -> DataFrame:
 def price_sample_by_city(price: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A random sample of the price rows, drawn within each survey city (NULL a city).
 
-    Every row is kept with probability ``fraction``, and each city of ``n`` rows
-    keeps ``floor(fraction * n + U)`` of them, ``U`` a uniform start drawn per
-    city -- never more than one row away from ``fraction * n``.  Independent
-    per-row draws could not promise that for small cities.
-
-    The kept rows are the city's rows with the smallest random keys.  Only
-    candidates whose key falls under a per-city threshold a few standard
-    deviations above ``fraction`` are ranked, so the ranking (a range-
-    partitioned, skew-safe rank) touches about ``fraction`` of the table and a
-    hot city is spread over many tasks.  Output rows are input rows unchanged.
+    Every row is kept with probability ``fraction``, independently of all others.
+    The draw of a city of ``n`` rows counts if the number kept lies within four
+    standard deviations and one row of ``fraction * n``.  The few cities beyond
+    that are drawn afresh, all their rows, until they lie within it.  Output rows
+    are input rows unchanged.
     """
-    cols = price.columns
-    keyed = price.withColumn("_u", F.rand(seed))
-    f = F.lit(float(fraction))
-    start = (F.pmod(F.xxhash64(F.col("city_id"), F.lit(seed)), F.lit(1 << 53))
-             / F.lit(float(1 << 53)))
-    sizes = price.groupBy("city_id").agg(F.count("*").alias("_n"))
-    plan = sizes.select(
-        F.col("city_id").alias("_city"),
-        F.floor(f * F.col("_n") + start).alias("_quota"),
-        F.least(F.lit(1.0), f + 8 * F.sqrt(f * (1 - f) / F.col("_n")) + 8 / F.col("_n"))
-        .alias("_cut")).checkpoint()
-    candidates = (keyed.join(sized_broadcast(plan), F.col("city_id").eqNullSafe(F.col("_city")))
-                  .where(F.col("_u") < F.col("_cut"))
-                  .drop("_city", "_cut")
-                  .checkpoint())
-    ranks = value_ranks(candidates, "city_id", "_u").select(
-        F.col("city_id").alias("_city"), F.col("_u").alias("_ru"), "below")
-    kept = candidates.join(ranks, F.col("city_id").eqNullSafe(F.col("_city"))
-                           & (F.col("_u") == F.col("_ru")))
-    return kept.where(F.col("below") < F.col("_quota")).select(*cols)
+    same_city = F.col("city_id").eqNullSafe(F.col("_city"))
+    expected = F.lit(fraction) * F.col("_n")
+    bound = 4 * F.sqrt(F.lit(fraction * (1 - fraction)) * F.col("_n")) + 1
+    sizes = price.groupBy(F.col("city_id").alias("_city")).agg(F.count("*").alias("_n")).checkpoint()
+    kept = price.where(F.rand(seed) < fraction).checkpoint()
+    while True:
+        drawn = kept.groupBy("city_id").agg(F.count("*").alias("_k"))
+        void = (sizes.join(drawn, same_city, "left")
+                .where(F.abs(F.coalesce("_k", F.lit(0)) - expected) > bound).select("_city").checkpoint())
+        if void.isEmpty():
+            return kept
+        # Seeds of neighbouring partitions differ by one, so the next draw takes one far from all of them.
+        seed += 1_000_003
+        void = sized_broadcast(void)
+        redrawn = price.join(void, same_city, "left_semi").where(F.rand(seed) < fraction)
+        kept = kept.join(void, same_city, "left_anti").unionByName(redrawn).checkpoint()
 
 
 def price_histogram_by_product(price: DataFrame) -> DataFrame:

@@ -302,7 +302,7 @@ def top_products_by_observations(spark: SparkSession, base_dir: str) -> DataFram
 
 def price_sample_by_city(spark: SparkSession, base_dir: str, fraction: float = 0.01,
                          seed: int = 42) -> DataFrame:
-    """A one-percent Bernoulli sample of the price rows."""
+    """A one-percent random sample of the price rows, drawn within each survey city."""
     return sk.price_sample_by_city(_price(spark, base_dir), fraction, seed)
 
 
@@ -418,7 +418,7 @@ def streaming_daily_lines_with_watermark(spark: SparkSession, base_dir: str,
 def streaming_below_mean_alerts(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     """Watchlist prices that arrive below their product's running mean."""
     work = work_dir or scratch_dir(spark, "stream_alerts")
-    prices = st.table_stream(spark, base_dir, "price")
+    prices = st.table_stream(spark, base_dir, "price", with_arrival=True)
     return st.below_mean_alerts_stream(spark, prices, load_table(spark, base_dir, "products_for_stat"), work)
 
 

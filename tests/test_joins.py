@@ -1,13 +1,11 @@
-"""Join helpers: the size-checked broadcast and the salted lookup join."""
+"""The size-checked broadcast."""
 
 from __future__ import annotations
 
 import io
 from contextlib import redirect_stdout
 
-from pyspark.sql import functions as F
-
-from citylens.operators.joins import salted_lookup_join, sized_broadcast
+from citylens.operators.joins import sized_broadcast
 
 
 def _plan(df) -> str:
@@ -23,17 +21,3 @@ def test_broadcast_only_under_the_bound(spark):
     with_hint = big.join(sized_broadcast(small, max_rows=10), "k")
     assert "BroadcastHashJoin" in _plan(with_hint)
     assert sized_broadcast(big, max_rows=10) is big
-
-
-def test_salted_join_keeps_every_row_once(spark):
-    # Made-up rows: key 1 holds 5000 rows, key 2 three rows, key 3 none, and one NULL key.
-    rows = spark.range(5004).select(
-        F.when(F.col("id") < 5000, 1).when(F.col("id") < 5003, 2).cast("long").alias("k"),
-        F.col("id").alias("v"))
-    lookup = (rows.where(F.col("k").isNotNull()).groupBy("k").agg(F.count("*").alias("w"))
-              .unionByName(spark.createDataFrame([(3, 0)], "k long, w long"))
-              .withColumn("tag", F.col("k") * 10))
-    out = salted_lookup_join(rows, lookup, ["k"], "w", rows_per_salt=1000)
-    got = sorted((r.v, r.k, r.tag) for r in out.collect())
-    want = sorted((v, 1 if v < 5000 else 2, 10 if v < 5000 else 20) for v in range(5003))
-    assert got == want
