@@ -83,6 +83,12 @@ def exact_mean(total: Column, count: Column, digits: int = 2) -> Column:
     return F.when(count > 0, F.when(total["exact_cnt"] == count, exact).otherwise(F.round(total["approx"] / count, digits)))
 
 
+def mean_of(total: Column, count: Column) -> Column:
+    """Mean of ``count`` prices summed with :func:`price_total`, not rounded to places."""
+    exact = F.when(total["exact_cnt"] == count, total["exact"].cast("double"))
+    return F.when(count > 0, F.coalesce(exact, total["approx"]) / count)
+
+
 def round_money(col: Column | str, digits: int = 2) -> Column:
     """A finite double rounded half away from zero on its decimal text (``2.675`` -> ``2.68``)."""
     return F.round(_col(col), digits)

@@ -21,16 +21,16 @@ def epoch_day(day: dt.date | str) -> int:
     return (day - _EPOCH).days
 
 
-def age_years(birth_days: Column | str, as_of: dt.date | str = REPORT_DATE) -> Column:
+def age_years(birth_days: Column | str, as_of: dt.date | str | Column = REPORT_DATE) -> Column:
     """Age in 365-day years, rounded half away from zero, as an int.
 
-    ``birth_days`` counts days since 1970-01-01.  Thirty years and 183 days is 31;
+    ``birth_days`` counts days since 1970-01-01, as does ``as_of`` where it is a column.  Thirty years and 183 days is 31;
     182 days rounds down.  ``k / 365`` is never exactly a half, so the rounding
     direction never depends on ties.  No range check: a future birth date gives
     zero or a negative age.  Day arithmetic keeps the time zone out of it.
     """
     b = F.col(birth_days) if isinstance(birth_days, str) else birth_days
-    days = F.lit(epoch_day(as_of)) - b
+    days = (as_of if isinstance(as_of, Column) else F.lit(epoch_day(as_of))) - b
     return (F.signum(days) * int_div(F.abs(days) * 2 + 365, F.lit(730))).cast("int")
 
 

@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citylens.functions.numeric import round_ratio
-from citylens.functions.people import REPORT_DATE, age_years, share
+from citylens.functions.numeric import finite, mean_of, price_total, round_ratio
+from citylens.functions.people import REPORT_DATE, age_band, age_years, epoch_day, share
 from citylens.operators.joins import sized_broadcast
 from citylens.operators.price_stats import CITIES_BELOW_AVERAGE_SQL
 
@@ -162,6 +162,20 @@ def report2_order() -> list:
     return [F.col("user_cnt").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in rest]
 
 
+def city_links(crosswalk: DataFrame) -> DataFrame:
+    """Distinct pairs of a survey ``city_id`` and a social-network ``ok_city_id``, both known."""
+    return (crosswalk.where(F.col("ok_city_id").isNotNull() & F.col("rs_city_id").isNotNull())
+            .select(F.col("rs_city_id").alias("city_id"), "ok_city_id").distinct())
+
+
+def _profile() -> list[Column]:
+    """Users, mean age and gender mix from sums per city, which are NULL for a city without users."""
+    user_cnt, men, women = (F.coalesce(c, F.lit(0)).cast("long") for c in ("n", "men", "women"))
+    return [user_cnt.alias("user_cnt"), round_ratio(F.col("age_sum"), F.col("age_n")).alias("age_avg"),
+            men.alias("men_cnt"), women.alias("women_cnt"),
+            share(men, user_cnt).alias("men_share"), share(women, user_cnt).alias("women_share")]
+
+
 def city_demography_all_cities(city: DataFrame, crosswalk: DataFrame, users: DataFrame,
                                as_of: dt.date | str = REPORT_DATE) -> DataFrame:
     """Users, mean age and gender mix for every survey city, without phantom users.
@@ -170,8 +184,7 @@ def city_demography_all_cities(city: DataFrame, crosswalk: DataFrame, users: Dat
     crosswalk maps to it; repeated crosswalk rows do not repeat users.
     """
     ids = city.where(F.col("city_id").isNotNull()).select("city_id").distinct()
-    links = (crosswalk.where(F.col("ok_city_id").isNotNull() & F.col("rs_city_id").isNotNull())
-             .select(F.col("rs_city_id").alias("city_id"), "ok_city_id").distinct())
+    links = city_links(crosswalk)
     needed = sized_broadcast(links.select(F.col("ok_city_id").alias("city_id")).distinct())
     per_ok = (users_per_city(users.join(needed, "city_id", "left_semi"), as_of)
               .withColumnRenamed("city_id", "ok_city_id"))
@@ -181,26 +194,97 @@ def city_demography_all_cities(city: DataFrame, crosswalk: DataFrame, users: Dat
                    F.sum("age_n").alias("age_n"), F.sum("men").alias("men"),
                    F.sum("women").alias("women")))
     out = ids.join(per_rs, "city_id", "left")
-    user_cnt = F.coalesce("n", F.lit(0)).cast("long")
-    men = F.coalesce("men", F.lit(0)).cast("long")
-    women = F.coalesce("women", F.lit(0)).cast("long")
-    return out.select(
-        "city_id", user_cnt.alias("user_cnt"),
-        round_ratio(F.col("age_sum"), F.col("age_n")).alias("age_avg"),
-        men.alias("men_cnt"), women.alias("women_cnt"),
-        share(men, user_cnt).alias("men_share"),
-        share(women, user_cnt).alias("women_share"))
+    return out.select("city_id", *_profile())
 
 
 def city_mean_age_unrounded(city: DataFrame, crosswalk: DataFrame, users: DataFrame,
                             as_of: dt.date | str = REPORT_DATE) -> DataFrame:
     """Per survey city id: the unrounded mean age of its users, as in the all-cities profile."""
     ids = city.where(F.col("city_id").isNotNull()).select("city_id").distinct()
-    links = (crosswalk.where(F.col("ok_city_id").isNotNull() & F.col("rs_city_id").isNotNull())
-             .select(F.col("rs_city_id").alias("city_id"), "ok_city_id").distinct())
+    links = city_links(crosswalk)
     needed = sized_broadcast(links.select(F.col("ok_city_id").alias("city_id")).distinct())
     per_ok = (users_per_city(users.join(needed, "city_id", "left_semi"), as_of)
               .withColumnRenamed("city_id", "ok_city_id"))
     per_rs = (links.join(per_ok, "ok_city_id").groupBy("city_id")
               .agg((F.sum("age_sum") / F.sum("age_n")).alias("age_avg")))
     return ids.join(per_rs, "city_id")
+
+
+CITY_DEMOGRAPHY_HISTORY_SQL = f"""
+WITH days AS (SELECT make_date(y::INT, 10, 26) AS as_of FROM range(2006, 2023) t(y)),
+ids AS (SELECT DISTINCT city_id, as_of FROM city, days WHERE city_id IS NOT NULL),
+l AS (SELECT DISTINCT rs_city_id, ok_city_id FROM rs_city
+      WHERE rs_city_id IS NOT NULL AND ok_city_id IS NOT NULL),
+u AS (SELECT l.rs_city_id, as_of, (as_of - DATE '1970-01-01') - birth_date AS lived, d.gender
+      FROM l JOIN demography d ON d.city_id = l.ok_city_id
+      JOIN days ON d.create_date < (as_of - DATE '1970-01-01' + 1) * 86400000),
+a AS (SELECT *, sign(lived) * ((abs(lived) * 2 + 365) // 730) AS age FROM u),
+g AS (SELECT ids.city_id, ids.as_of, count(a.rs_city_id) AS n, sum(a.age) AS s, count(a.age) AS a,
+             count(*) FILTER (WHERE a.gender = 1) AS men, count(*) FILTER (WHERE a.gender = 2) AS women
+      FROM ids LEFT JOIN a ON a.rs_city_id = ids.city_id AND a.as_of = ids.as_of GROUP BY ALL)
+SELECT as_of, city_id, n::BIGINT AS user_cnt, {_ratio_sql("s", "a")} AS age_avg,
+       men::BIGINT AS men_cnt, women::BIGINT AS women_cnt,
+       {_ratio_sql("men", "n")} AS men_share, {_ratio_sql("women", "n")} AS women_share
+FROM g
+"""
+
+
+def city_demography_history(city: DataFrame, crosswalk: DataFrame, users: DataFrame,
+                            days: list[dt.date]) -> DataFrame:
+    """The profile of every survey city as of each of ``days``, from the users registered by its end (UTC).
+
+    Users are first counted by city, birth date, gender and the number of days
+    they appear in, and only these counts are repeated for each day.
+    """
+    all_days = F.array(*[F.lit(epoch_day(d)) for d in sorted(days)])
+    links = city_links(crosswalk)
+    needed = sized_broadcast(links.select(F.col("ok_city_id").alias("city_id")).distinct())
+    registered = F.floor(F.col("create_date") / F.lit(86_400_000))
+    people = (users.join(needed, "city_id", "left_semi")
+              .select(F.col("city_id").alias("ok_city_id"), "birth_date", "gender",
+                      F.filter(all_days, lambda d: d >= registered).alias("seen_on"))
+              .groupBy("ok_city_id", "birth_date", "gender", "seen_on").agg(F.count("*").alias("cnt"))
+              .withColumn("day", F.explode("seen_on"))
+              .withColumn("age", age_years("birth_date", F.col("day"))))
+    cnt = F.col("cnt")
+    per_ok = people.groupBy("ok_city_id", "day").agg(
+        F.sum(cnt).alias("n"), F.sum(F.col("age") * cnt).alias("age_sum"),
+        F.sum(F.when(F.col("age").isNotNull(), cnt)).alias("age_n"),
+        F.sum(F.when(F.col("gender") == 1, cnt)).alias("men"), F.sum(F.when(F.col("gender") == 2, cnt)).alias("women"))
+    sums = ("n", "age_sum", "age_n", "men", "women")
+    per_city = links.join(per_ok, "ok_city_id").groupBy("city_id", "day").agg(*[F.sum(c).alias(c) for c in sums])
+    grid = city.where(F.col("city_id").isNotNull()).select("city_id").distinct().withColumn("day", F.explode(all_days))
+    return (grid.join(per_city, ["city_id", "day"], "left")
+            .select(F.date_from_unix_date("day").alias("as_of"), "city_id", *_profile()))
+
+
+WATCHLIST_PRICES_BY_AGE_BAND_SQL = f"""
+WITH w AS (SELECT DISTINCT product_id FROM products_for_stat WHERE product_id IS NOT NULL),
+p AS (SELECT city_id, product_id, (sum(CAST(price AS DECIMAL(38,6))))::DOUBLE / count(*) AS mean_price
+      FROM price WHERE product_id IN (FROM w) AND city_id IS NOT NULL AND isfinite(price) GROUP BY 1, 2),
+l AS (SELECT DISTINCT rs_city_id, ok_city_id FROM rs_city),
+u AS (SELECT l.rs_city_id AS city_id, (floor(({AGE_SQL}) / 10) * 10)::INT AS age_band
+      FROM demography d JOIN l ON d.city_id = l.ok_city_id)
+SELECT product_id, age_band, count(*)::BIGINT AS user_cnt, avg(mean_price) AS price_faced
+FROM u JOIN p USING (city_id) GROUP BY 1, 2
+"""
+
+
+def watchlist_prices_by_age_band(price: DataFrame, watchlist: DataFrame, crosswalk: DataFrame, users: DataFrame,
+                                 as_of: dt.date | str = REPORT_DATE) -> DataFrame:
+    """Mean price of each watchlist product over the users of an age band, each facing the price of its city.
+
+    Users and prices are reduced to one row per city and band or product before
+    they meet.  A user whose city maps to several survey cities counts in each.
+    """
+    wanted = sized_broadcast(watchlist.where(F.col("product_id").isNotNull()).select("product_id").distinct())
+    prices = (price.join(wanted, "product_id", "left_semi").select("city_id", "product_id", finite("price").alias("price"))
+              .where(F.col("city_id").isNotNull() & F.col("price").isNotNull())
+              .groupBy("city_id", "product_id").agg(price_total("price").alias("total"), F.count("*").alias("n"))
+              .select("city_id", "product_id", mean_of(F.col("total"), F.col("n")).alias("mean_price")))
+    bands = (users.select(F.col("city_id").alias("ok_city_id"), age_band(age_years("birth_date", as_of)).alias("age_band"))
+             .groupBy("ok_city_id", "age_band").agg(F.count("*").alias("cnt"))
+             .join(city_links(crosswalk), "ok_city_id")
+             .groupBy("city_id", "age_band").agg(F.sum("cnt").alias("cnt")))
+    return (bands.join(prices, "city_id").groupBy("product_id", "age_band")
+            .agg(F.sum("cnt").alias("user_cnt"), (F.sum(F.col("mean_price") * F.col("cnt")) / F.sum("cnt")).alias("price_faced")))

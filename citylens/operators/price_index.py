@@ -38,15 +38,15 @@ def price_cells(price: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("n"), F.sum(F.log(p)).alias("s")))
 
 
-def largest_component(cells: DataFrame) -> DataFrame:
+def largest_component(cells: DataFrame, tie: str = "city_id") -> DataFrame:
     """The cells of the connected part of the city-product graph holding the most observations.
 
-    Ties between equally large parts go to the one with the least city id.
+    Ties between equally large parts go to the one with the least ``tie``.
     """
     _, cities = bipartite_components(cells, "product_id", "city_id")
     labelled = cells.join(cities, "city_id")
-    sizes = labelled.groupBy("component_id").agg(F.sum("n").alias("obs"))
-    best = sizes.orderBy(F.col("obs").desc(), F.col("component_id")).limit(1) \
+    sizes = labelled.groupBy("component_id").agg(F.sum("n").alias("obs"), F.min(tie).alias("least"))
+    best = sizes.orderBy(F.col("obs").desc(), F.col("least")).limit(1) \
         .select("component_id").scalar()
     return labelled.where(F.col("component_id") == best).drop("component_id")
 

@@ -19,6 +19,7 @@ from citylens.operators import demographics as demo
 from citylens.operators import extremes as ext
 from citylens.operators import graph
 from citylens.operators import models
+from citylens.operators import price_history as hist
 from citylens.operators import price_index as pidx
 from citylens.operators import price_lines as pl
 from citylens.operators import price_stats as ps
@@ -26,7 +27,7 @@ from citylens.operators import profiles as prof
 from citylens.operators import quality as qual
 from citylens.operators import ranking as rk
 from citylens.operators import sketches as sk
-from citylens.plans.reports import run_all_reports, run_staged_reports
+from citylens.plans.reports import Reports, report_drift, run_all_reports, run_staged_reports
 from citylens.sources.reports import read_report, scratch_dir, write_report
 from citylens.sources.tables import Tables, load_table
 from citylens.streaming import jobs as st
@@ -504,3 +505,41 @@ def watchlist_monthly_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Watchlist price statistics per delivery month, from the raw price lines."""
     return pl.watchlist_monthly_prices(_lines(spark, base_dir),
                                        load_table(spark, base_dir, "products_for_stat"))
+
+
+def price_history(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Periods of validity of every price, kept in a table that late deliveries correct."""
+    return hist.update_price_history(spark, _lines(spark, base_dir), store_dir or scratch_dir(spark, "price_history"))
+
+
+def watchlist_inflation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly price change of the watchlist and its chained index."""
+    return hist.watchlist_inflation(_lines(spark, base_dir), load_table(spark, base_dir, "products_for_stat"))
+
+
+def city_price_index_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price level of each survey city and delivery month, comparable across both."""
+    return hist.city_price_index_by_month(_lines(spark, base_dir))
+
+
+def city_demography_history(spark: SparkSession, base_dir: str, as_of: dt.date = REPORT_DATE, first_year: int = 2006) -> DataFrame:
+    """Users, mean age and gender mix of every survey city on the report's day of each year up to ``as_of``."""
+    t = Tables.from_dir(spark, base_dir)
+    days = [as_of.replace(year=y) for y in range(first_year, as_of.year + 1)]
+    return demo.city_demography_history(t.city, t.crosswalk, t.users, days)
+
+
+def watchlist_prices_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean price of every watchlist product in the cities where users of each age band live."""
+    t = Tables.from_dir(spark, base_dir)
+    return demo.watchlist_prices_by_age_band(t.price, t.watchlist, t.crosswalk, t.users)
+
+
+def single_and_staged_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report rows in which the run in memory and the run through files differ."""
+    t = Tables.from_dir(spark, base_dir)
+    single = run_all_reports(t, scratch_dir(spark, "single"))
+    path = scratch_dir(spark, "staged")
+    last = run_staged_reports(spark, t, path)
+    staged = Reports(read_report(spark, f"{path}/price_stat", "price_stat"), read_report(spark, f"{path}/ok_dem", "ok_dem"), last)
+    return report_drift(single, staged)

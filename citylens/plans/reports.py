@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citylens.functions.people import REPORT_DATE
 from citylens.operators.demographics import report2_order, city_demographics, map_cities
@@ -61,6 +63,24 @@ def run_all_reports(t: Tables, out_dir: str, as_of: dt.date | str = REPORT_DATE)
     return reports
 
 
+def report_drift(one: Reports, other: Reports) -> DataFrame:
+    """Rows that occur a different number of times in two runs of the reports, with both counts.
+
+    ``report`` is 1, 2 or 3; columns that a report does not have are NULL.  NULLs
+    equal each other, strings compare exactly, and the order of rows does not matter.
+    """
+    columns, parts = {}, []
+    for number, (a, b) in enumerate(((one.price_stat, other.price_stat), (one.ok_dem, other.ok_dem),
+                                     (one.product_stat, other.product_stat)), 1):
+        columns |= dict.fromkeys(a.columns)
+        counted = (a.withColumns({"single_cnt": F.lit(1), "staged_cnt": F.lit(0)})
+                   .unionByName(b.withColumns({"single_cnt": F.lit(0), "staged_cnt": F.lit(1)})))
+        parts.append(counted.groupBy(*a.columns).agg(F.sum("single_cnt").alias("single_cnt"), F.sum("staged_cnt").alias("staged_cnt"))
+                     .where("single_cnt != staged_cnt").withColumn("report", F.lit(number)))
+    drift = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
+    return drift.select("report", *columns, "single_cnt", "staged_cnt")
+
+
 def run_staged_reports(spark: SparkSession, t: Tables, out_dir: str,
                        as_of: dt.date | str = REPORT_DATE, force: bool = False,
                        stop_after: int | None = None) -> DataFrame:

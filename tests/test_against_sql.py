@@ -11,6 +11,7 @@ import pytest
 from citylens.operators import demographics as demo
 from citylens.operators import extremes as ext
 from citylens.operators import graph
+from citylens.operators import price_history as hist
 from citylens.operators import price_lines as pl
 from citylens.operators import price_stats as ps
 from citylens.operators import profiles as prof
@@ -57,6 +58,10 @@ CASES = {
     "top_products_by_observations": (jobs.top_products_by_observations, sk.TOP_PRODUCTS_BY_OBSERVATIONS_SQL),
     "product_price_median": (jobs.product_price_median, rk.PRODUCT_PRICE_MEDIAN_SQL),
     "price_percent_rank": (jobs.price_percent_rank, rk.PRICE_PERCENT_RANK_SQL),
+    "price_history": (jobs.price_history, hist.PRICE_HISTORY_SQL),
+    "watchlist_inflation": (jobs.watchlist_inflation, hist.WATCHLIST_INFLATION_SQL),
+    "city_demography_history": (jobs.city_demography_history, demo.CITY_DEMOGRAPHY_HISTORY_SQL),
+    "watchlist_prices_by_age_band": (jobs.watchlist_prices_by_age_band, demo.WATCHLIST_PRICES_BY_AGE_BAND_SQL),
     "price_outliers": (jobs.price_outliers, rk.PRICE_OUTLIERS_SQL),
     "product_price_rank_in_city": (jobs.product_price_rank_in_city, rk.PRODUCT_PRICE_RANK_IN_CITY_SQL),
     "watchlist_monthly_prices": (jobs.watchlist_monthly_prices, pl.WATCHLIST_MONTHLY_PRICES_SQL),
