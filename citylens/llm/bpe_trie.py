@@ -172,11 +172,27 @@ def decode_documents(docs: DataFrame, path: str, ids: str = "token_ids") -> Data
     return docs.withColumn("decoded", decode(F.col(ids)))
 
 
+def round_trip(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
+    """``docs`` with both ``token_ids`` and ``decoded``, as the two functions above give them.
+
+    One worker does both with one copy of the vocabulary, which takes half the
+    memory of two passes.  Columns of those names are replaced.
+    """
+    @F.pandas_udf("token_ids binary, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = encoder_of(path)
+        for batch in batches:
+            ids = [x for part in portions(batch) for x in encoder.encode(part)]
+            yield pd.DataFrame({"token_ids": ids, "decoded": [encoder.decode(x) for x in ids]}, dtype=object)
+
+    found = docs.withColumn("_tokens", both(F.col(text)))
+    return found.withColumns({c: F.col("_tokens")[c] for c in ("token_ids", "decoded")}).drop("_tokens")
+
+
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number and digests of every document's tokens and of what they decode to."""
     path = vocabulary_path()
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    encoded = encode_documents(docs, path).select("doc_id", "token_ids")
-    return decode_documents(encoded, path).select(
+    return round_trip(docs, path).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
