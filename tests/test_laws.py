@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from citylens.functions.people import epoch_day
+from citylens.operators.ranking import repeated
 from citylens.plans import jobs
 from tests.conftest import data_dir
 
@@ -185,3 +186,9 @@ def test_distinct_profiles_and_upsert(spark, base):
     from citylens.operators.profiles import merge_profiles
     again = merge_profiles(current, current.limit(0))
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, current.collect()), key=repr)
+
+
+def test_rows_are_repeated_as_often_as_counted(spark):
+    counted = spark.createDataFrame([("a", 1), ("b", 10), ("c", 25), ("d", 30)], "x string, cnt long")
+    got = Counter(r.x for r in repeated(counted, "cnt", at_once=10).collect())
+    assert got == {"a": 1, "b": 10, "c": 25, "d": 30}
