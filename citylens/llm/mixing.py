@@ -4,7 +4,9 @@ Every document of a source is expected to appear ``target / source size`` times.
 The documents of a source are laid end to end with these expected copies as
 lengths; a document is emitted once for each point of a unit grid with one
 random offset that falls on it.  Laid out in order of size, the sample's words
-stay within about one document of the target.
+stay within about one document of the target.  Where documents are few that is
+still much, so each source draws several offsets and keeps the one that comes
+nearest.
 
 A source may hold most of the corpus, so no task orders a whole source: ranks
 are counted inside (source, size class, hash bucket) cells, and a small table
@@ -13,13 +15,15 @@ of cell counts gives each cell its first rank.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citylens.llm.columns import read_table, words
 
 WEIGHTS = (1, 2, 3)
 MAX_COPIES = 3
+# Offsets that each source tries.
+DRAWS = 32
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES) -> DataFrame:
@@ -46,6 +50,25 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_cop
                            F.least(F.coalesce(shared["level"], F.lit(float("inf"))) * F.col("weight"), F.col("cap")).cast("double").alias("target"))
 
 
+def crossed(offset: Column, each: Column, before: Column, n: Column) -> Column:
+    """Grid points on the ``n`` documents of ``each`` expected copies that follow the first ``before``."""
+    return F.floor(offset + each * (before + n)) - F.floor(offset + each * before)
+
+
+def nearest_offsets(cells: DataFrame, seed: int) -> DataFrame:
+    """For each source the offset, of ``DRAWS`` from a random one on, whose sample comes nearest its target.
+
+    Documents of a cell differ by about two percent in size, so the counts and
+    sizes of ``cells`` tell the size of a sample without another look at them.
+    """
+    drawn = F.pmod(F.xxhash64(F.coalesce("source", F.lit("")), F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
+    offsets = [(drawn + i / DRAWS) % 1 for i in range(DRAWS)]
+    taken = [F.sum(F.col("_words") / F.col("_n") * crossed(o, F.col("_each"), F.col("_start"), F.col("_n"))) for o in offsets]
+    tried = cells.groupBy("source").agg(F.first("target").alias("target"), *[t.alias(f"_taken{i}") for i, t in enumerate(taken)])
+    missed = [F.struct(F.abs(F.col(f"_taken{i}") - F.col("target")).alias("by"), o.alias("offset")) for i, o in enumerate(offsets)]
+    return tried.select("source", F.array_min(F.array(*missed))["offset"].alias("_offset"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = MAX_COPIES, seed: int = 1,
                 buckets: int = 64) -> DataFrame:
     """``docs`` with the number of ``copies`` that the mix takes of each row (0 for none).
@@ -61,17 +84,18 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies:
     cells = sized.groupBy(cell.alias("_cell")).agg(F.count("*").alias("_n"), F.sum("size").alias("size")).checkpoint()
     targets = source_targets(cells.select("_cell.source", "size"), weights, max_copies)
     earlier = Window.partitionBy("_cell.source").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (cells.select("_cell", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
-              .join(targets, F.col("_cell.source").eqNullSafe(F.col("source"))).drop("source"))
+    each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    laid_out = (cells.select("_cell", "_n", F.col("size").alias("_words"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+                .join(targets, F.col("_cell.source").eqNullSafe(F.col("source"))).withColumn("_each", each))
+    offsets = nearest_offsets(laid_out, seed).withColumnRenamed("source", "_source")
+    starts = (laid_out.join(offsets, F.col("source").eqNullSafe(F.col("_source")))
+              .select("_cell", "_start", "_each", "_offset", "source_size", "target"))
     placed = (sized.drop("source_size", "target", "copies").withColumn("_cell", cell)
               .withColumn("_rank", F.row_number().over(Window.partitionBy("_cell").orderBy("size", "doc_id"))))
-    offset = F.pmod(F.xxhash64(F.coalesce("source", F.lit("")), F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
-    each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    last = F.floor(offset + each * (F.col("_start") + F.col("_rank")))
-    first = F.floor(offset + each * (F.col("_start") + F.col("_rank") - 1))
+    copies = crossed(F.col("_offset"), F.col("_each"), F.col("_start") + F.col("_rank") - 1, F.lit(1))
     return (placed.join(starts, "_cell")
-            .withColumn("copies", F.least(last - first, F.lit(max_copies)).cast("int"))
-            .drop("_cell", "_rank", "_start"))
+            .withColumn("copies", F.least(copies, F.lit(max_copies)).cast("int"))
+            .drop("_cell", "_rank", "_start", "_each", "_offset"))
 
 
 def emit_copies(mixed: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def test_taken_words_are_near_the_targets_and_reruns_agree(spark):
         assert 0 <= r.copies <= 3
         taken[r.source] = taken.get(r.source, 0) + r.size * r.copies
     target = {r.source: r.target for r in mixed}
-    assert all(abs(taken[s] - target[s]) <= 150 for s in target)
+    assert all(abs(taken[s] - target[s]) <= 25 for s in target)
     again = mix_sources(docs.repartition(7))
     assert {(r.doc_id, r.copies) for r in again.collect()} == {(r.doc_id, r.copies) for r in mixed}
     assert emit_copies(again).count() == sum(r.copies for r in mixed)
