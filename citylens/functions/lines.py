@@ -50,6 +50,25 @@ def parsed_columns(line: Column | str) -> list[Column]:
             F.trim(F.get(f, 2)).try_cast("double").alias("price")]
 
 
+def text_fields(line: Column | str) -> Column:
+    """The struct of text fields ``city_id``, ``product_id``, ``price`` that open a line; quotes may enclose a field."""
+    return F.from_csv(line_text(line), "city_id string, product_id string, price string", {"sep": ";"})
+
+
+def typed_fields(fields: str) -> list[Column]:
+    """The three fields of ``text_fields`` as numbers, each NULL on its own where it is none.
+
+    An id is digits with an optional sign, a price a decimal number with optional
+    sign, fraction, exponent and surrounding spaces.
+    """
+    def number(name: str, pattern: str, kind: str) -> Column:
+        text = F.col(f"{fields}.{name}")
+        return F.when(text.rlike(pattern), F.trim(text).try_cast(kind)).alias(name)
+
+    whole, decimal = r"^[+-]?[0-9]+\z", r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+    return [number("city_id", whole, "long"), number("product_id", whole, "long"), number("price", decimal, "double")]
+
+
 def file_date(file_name: Column | str) -> Column:
     """The delivery date written as YYYYMMDD right after ``rs_price_`` in a file name, or NULL."""
     c = F.col(file_name) if isinstance(file_name, str) else file_name

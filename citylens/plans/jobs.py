@@ -29,7 +29,7 @@ from citylens.operators import ranking as rk
 from citylens.operators import sketches as sk
 from citylens.plans.reports import Reports, report_drift, run_all_reports, run_staged_reports
 from citylens.sources.reports import read_report, scratch_dir, write_report
-from citylens.sources.tables import Tables, load_table
+from citylens.sources.tables import Tables, load_table, scan_countries
 from citylens.streaming import jobs as st
 
 _log = logging.getLogger(__name__)
@@ -84,6 +84,22 @@ def all_reports_single_run(spark: SparkSession, base_dir: str, out_dir: str | No
     return reports.product_stat
 
 
+def reports_from_text_files(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                            as_of: dt.date | str = REPORT_DATE) -> DataFrame:
+    """All three reports straight from delivered text files; returns report 3's rows.
+
+    Here ``<base_dir>/<name>`` is the headerless text file of table ``name``, or a folder of such files.
+    """
+    names = ("price", "products_for_stat", "city", "product", "rs_city", "demography")
+    t = Tables.from_delimited(spark, {name: f"{base_dir.rstrip('/')}/{name}" for name in names})
+    return run_all_reports(t, out_dir or scratch_dir(spark, "reports"), as_of).product_stat
+
+
+def country_names_from_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One clean name per country id, from the delivered comma-separated file or folder ``<base_dir>/countries``."""
+    return prof.country_names(scan_countries(spark, f"{base_dir.rstrip('/')}/countries"))
+
+
 def staged_reports_with_restart(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                 as_of: dt.date | str = REPORT_DATE, force: bool = False) -> DataFrame:
     """Reports as three file-handover stages, resumable; returns stage 3's rows as read back."""

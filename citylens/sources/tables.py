@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citylens.functions.lines import text_fields, typed_fields
 from citylens.sources.schemas import SCHEMAS, SEPARATORS
 
 
@@ -75,7 +76,7 @@ class Tables:
         """
         def r(name: str) -> DataFrame:
             return read_delimited(spark, paths[name], name)
-        return cls(price=r("price"), watchlist=r("products_for_stat"), city=r("city"),
+        return cls(price=scan_prices(spark, paths["price"]), watchlist=r("products_for_stat"), city=r("city"),
                    product=r("product"), crosswalk=r("rs_city"), users=r("demography"))
 
 
@@ -85,8 +86,13 @@ def scan_watchlist(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_prices(spark: SparkSession, path: str) -> DataFrame:
-    """';'-separated price observations ``city_id;product_id;price``; bad fields become NULL."""
-    return read_delimited(spark, path, "price")
+    """';'-separated price observations ``city_id;product_id;price`` from a file or all files below a folder.
+
+    A field that is missing or no number is NULL and the line's other fields still
+    count.  A byte-order mark that opens a line is dropped, and so are further fields.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    return lines.select(text_fields("value").alias("fields")).select(*typed_fields("fields"))
 
 
 def scan_crosswalk(spark: SparkSession, path: str) -> DataFrame:
