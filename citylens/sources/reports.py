@@ -3,9 +3,10 @@
 A report folder holds a single part file so that it can be handed over as one
 file.  The data is gathered with ``repartition(1)`` after the report is computed,
 so the stages before it keep their parallelism (``coalesce(1)`` would pull the
-single-task restriction into the computation itself).  Reports are small
-aggregates; the single writing task handles rows bounded by the dimension
-tables, never raw observations.
+single-task restriction into the computation itself).  Reports 1 and 2 have at
+most about one row per watchlist product or city.  Report 3 pairs all cheapest
+with all dearest observations of a city, so ties can make it longer; its rows
+pass through the single writing task as a stream.
 """
 
 from __future__ import annotations
