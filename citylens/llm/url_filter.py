@@ -43,16 +43,46 @@ def site_rule(verdict: str, site: str) -> UrlRule:
     return UrlRule(site, verdict, rf"^([^/]*\.)?{re.escape(host)}/{re.escape(path)}", tuple(whole), 1000 + len(site), True)
 
 
-def host_word_rule(words: str) -> UrlRule:
-    """A rule that blocks hosts with these hyphenated words in one of their labels."""
-    return UrlRule(words, "block", rf"^[^/]*\b{re.escape(words)}\b[^/]*(/|$)", tuple(words.split("-")), len(words))
+def host_word_rule(*words: str) -> UrlRule:
+    """A rule that blocks hosts with all these words, in any order, in one of their labels."""
+    label = "".join(rf"(?=[^./]*\b{re.escape(w)}\b)" for w in words)
+    return UrlRule("host " + " ".join(words), "block", rf"^([^/]*\.)?{label}", words, len("".join(words)))
+
+
+def folder_rule(folder: str) -> UrlRule:
+    """A rule that blocks what lies in a folder of this name; a page of that name may be an article about it."""
+    return UrlRule(f"folder {folder}", "block", rf"^[^/]*/(.*/)?{re.escape(folder)}/", tuple(folder.split("-")), len(folder))
+
+
+# Words that name what a site offers, and pairs of words that do so only together.
+WORDS = {
+    "gambling": "casino casinos betting sportsbook gambling roulette blackjack baccarat poker jackpot jackpots",
+    "medicines": "viagra cialis levitra tramadol xanax",
+    "tracking": "adserver adservers adservice adtracker clicktracker popunder popunders",
+    "adult": "porn porno pornos xxx hentai camgirls sexcam sexcams",
+}
+PAIRS = {
+    "gambling": ("free online best live win bonus sports", "bet bets slot slots casino casinos poker bingo lotto wager"),
+    "medicines": ("cheap discount buy online generic diet", "pills meds viagra cialis pharmacy steroids"),
+    "spam": ("spam seo link links", "farm farms blast bot bots"),
+    "tracking": ("ad ads click clicks banner pixel", "track tracker tracking server serve serving exchange"),
+    "adult": ("adult adults sexy nude sex", "x cam cams chat dating tube video videos pics movies"),
+}
+
+
+def word_rules() -> list[UrlRule]:
+    """Rules for all words and pairs, the pairs also written as one word, in hosts and folders."""
+    pairs = [(a, b) for left, right in PAIRS.values() for a in left.split() for b in right.split()]
+    single = {w for words in WORDS.values() for w in words.split()} | {x for a, b in pairs for x in (a + b, b + a)}
+    folders = single | {x for a, b in pairs for x in (f"{a}-{b}", f"{b}-{a}")}
+    return [*[host_word_rule(w) for w in sorted(single)], *[host_word_rule(a, b) for a, b in pairs],
+            *[folder_rule(f) for f in sorted(folders)]]
 
 
 RULES = (
     site_rule("block", "net/"), site_rule("allow", "example.net/en/"),
     site_rule("block", "example.com/de/"), site_rule("allow", "org/fr/"),
-    # Words in the names of hosts that sell, bet, track or show adult pictures.
-    *[host_word_rule(x) for x in ("casino-win", "free-bets", "cheap-pills", "spam-farm", "ads-track", "adult-x")],
+    *word_rules(),
 )
 
 

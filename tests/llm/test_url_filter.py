@@ -28,6 +28,15 @@ def test_verdicts_match_trying_every_rule(spark):
         assert (r.host, r.path, r.rule, r.verdict) == expected(r.url)
 
 
+def test_word_rules_cover_whole_families():
+    blocked = ["http://www.casino-bonus.org/", "http://online-bets.org/a", "http://bets-online.org", "http://freebets.org/", "http://casino-win.org/",
+               "http://free-bets.org/", "http://cheap-pills.org/", "http://spam-farm.org/", "http://ads-track.org/", "http://adult-x.org/", "http://a.org/online-casino/1"]
+    allowed = ["http://adult-education.org/", "http://free.bets-museum.org/", "http://a.org/news/casino", "http://sussex.org/", "http://online.org/pills"]
+    assert [expected(u)[3] for u in blocked] == ["block"] * len(blocked)
+    assert [expected(u)[3] for u in allowed] == ["allow"] * len(allowed)
+    assert len({r.name for r in RULES}) == len(RULES)
+
+
 def test_site_rules(spark):
     urls = ["http://a.example.net/en/1", "http://a.example.net/de/1", "http://net/", "http://planet/", "http://example.com/de/"]
     got = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string")).collect()
