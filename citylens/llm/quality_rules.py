@@ -116,6 +116,12 @@ def passes(policy: Policy, failed: str = "failed") -> Column:
     return F.col(failed).bitwiseAND(F.lit(policy.mask()).cast("long")) == 0
 
 
+def only_rule(policy: Policy, failed: str = "failed") -> Column:
+    """The one rule of ``policy`` that a ledger row breaks, without which it would be kept; NULL if none or several."""
+    bits = F.col(failed).bitwiseAND(F.lit(policy.mask()).cast("long"))
+    return F.coalesce(*[F.when(bits == (1 << i), F.lit(name)) for i, name in enumerate(RULES)])
+
+
 def rule_ablations(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """What each rule of ``policy`` rejects: one row per rule.
 
@@ -138,4 +144,5 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measurements and verdicts of the base and the standard policy for every document."""
     ledger = rule_ledger(read_table(spark, base_dir, "documents"))
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         (~passes(BASE)).alias("base_failed"), passes(STANDARD).alias("kept"), "failed")
+                         (~passes(BASE)).alias("base_failed"), passes(STANDARD).alias("kept"), "failed",
+                         only_rule(STANDARD).alias("only_rule"))

@@ -1,6 +1,7 @@
 from collections import Counter
 
-from citylens.llm.quality_rules import BASE, STANDARD, Policy, passes, rule_ablations, rule_ledger
+from citylens.llm.quality_rules import BASE, STANDARD, Policy, document_quality, only_rule, passes, rule_ablations, rule_ledger
+from tests.conftest import data_dir
 from tests.llm.rows import SENTENCE, documents, odd_documents
 
 
@@ -35,3 +36,9 @@ def test_ablations_count_what_only_one_rule_rejects(spark):
     got = {r.rule: (r.n_failed, r.n_only) for r in rule_ablations(ledger, STANDARD).collect()}
     assert got["too_few_words"] == (2, 1) and got["symbols"] == (1, 0)
     assert rule_ablations(ledger, Policy("symbols", ("symbols",))).first().n_only == 1
+
+
+def test_each_document_names_the_only_rule_that_rejects_it(spark):
+    ledger = rule_ledger(documents(spark, SENTENCE + " again and again", "few words", "# # # few"))
+    assert {r.doc_id: r.rule for r in ledger.select("doc_id", only_rule(STANDARD).alias("rule")).collect()} == {0: None, 1: "too_few_words", 2: None}
+    assert "only_rule" in document_quality(spark, data_dir("sf0.001")).columns
