@@ -6,35 +6,40 @@ Bands of registers that agree bring documents together, and the registers
 estimate their similarity.  What may be linked at all forms groups, and inside
 each group whole shingle sets decide.
 
-Copies never meet in pairs: equal shingle sets are one node, a band links its
-members only to its least and its greatest one, and a group looks only for the
-members not yet connected.
+Copies never meet in pairs: equal shingle sets are one node, and the members of a
+band are first compared only with its least one.  Where all look alike they are
+connected already.  In every other band all members are searched for links, in
+tasks of bounded size that pass by what they have connected.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citylens.llm.batches import portions
-from citylens.llm.columns import read_table
+from citylens.llm.columns import free_name, read_table
 from citylens.operators.graph import component_labels
 from citylens.operators.joins import sized_broadcast
 
 REGISTERS, MANTISSA = 128, 10
 # Registers to a band.  Small sets leave most registers empty, so they also get wider bands.
 WIDTHS, SMALL_SET = (5, 15, 42), 64
-# How far the estimate from registers may lie below the similarity of a pair that is still looked at.
-MARGIN = 0.35
-# Documents of one group that are compared in one task; larger groups are compared part by part.
-GROUP_ROWS = 20_000
+# Standard deviations that an estimate may lie below the wanted similarity and still count as a possible link.
+DEVIATIONS = 4.5
+# Members of a band, and documents of a group, that are compared in one task; more of them are compared part by part.
+BAND_ROWS = GROUP_ROWS = 20_000
+# Characters of a long text that are cut into words at once.
+PIECE_CHARS = 1_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+BLANK = re.compile(r"[\t-\r ]")
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -63,12 +68,31 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(starts, bounds))
 
 
+def _pieces(text: str) -> Iterator[str]:
+    """``text`` in parts of about ``PIECE_CHARS`` characters that end at white space, where there is any."""
+    start = 0
+    while len(text) - start > PIECE_CHARS:
+        blank = BLANK.search(text, start + PIECE_CHARS)
+        end = blank.end() if blank else len(text)
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
+def text_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`word_hashes`; a long text is taken piece by piece, as hashing needs many times its memory."""
+    if len(texts) != 1 or len(texts[0]) <= PIECE_CHARS:
+        return word_hashes(texts)
+    hashes = np.concatenate([word_hashes([piece])[0] for piece in _pieces(texts[0])])
+    return hashes, np.array([len(hashes)])
+
+
 def shingle_sets(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of ``size`` words of all texts, as hashes sorted by text, and their number in each.
 
     A text of fewer words has one shingle of all of them, one without words none.
     """
-    words, counts = word_hashes(texts)
+    words, counts = text_words(texts)
     first = np.cumsum(counts) - counts
     factors = mixed(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
     text = np.repeat(np.arange(len(texts)), counts)
@@ -123,11 +147,40 @@ def band_keys(regs: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     return [k[h] for k, h in zip(all_keys, all_held, strict=True)]
 
 
-def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Estimated Jaccard similarity of pairs of register rows, less what agrees by chance."""
+def similarity(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Estimated Jaccard similarity of pairs of register rows, less what agrees by chance, and the registers it rests on."""
     used = np.maximum(((a != 0) | (b != 0)).sum(axis=1), 1)
     chance = 1 / (3 << MANTISSA)
-    return (((a == b) & (a != 0)).sum(axis=1) / used - chance) / (1 - chance)
+    return (((a == b) & (a != 0)).sum(axis=1) / used - chance) / (1 - chance), used
+
+
+def may_link(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether pairs of register rows may belong to sets that share ``percent`` of their union."""
+    estimate, used = similarity(a, b)
+    wanted = percent / 100
+    return estimate >= wanted - DEVIATIONS * np.sqrt(wanted * (1 - wanted) / used)
+
+
+def possible_groups(regs: np.ndarray, percent: int) -> np.ndarray:
+    """Component number of each register row, where rows are linked that :func:`may_link`.
+
+    A row is compared only with those that are not yet in a component.
+    """
+    label = np.full(len(regs), -1)
+    free = np.arange(len(regs))
+    queue: list[int] = []
+    component = -1
+    while len(free):
+        if not queue:
+            component = free[0]
+            label[component] = component
+            queue.append(component)
+        else:
+            linked = free[may_link(regs[queue.pop()][None, :], regs[free], percent)]
+            label[linked] = component
+            queue.extend(linked.tolist())
+        free = free[label[free] < 0]
+    return label
 
 
 def connected(hashes: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
@@ -165,7 +218,7 @@ def connected(hashes: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarra
 
 
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id`` with the number ``n`` of shingles, the set's fingerprint ``a``, ``b``, its registers and bands."""
+    """``key`` (id and text hash) with the number ``n`` of shingles, the set's fingerprint ``a``, ``b``, its registers and bands."""
     @F.pandas_udf("n long, a long, b long, registers binary, bands array<long>")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -182,46 +235,77 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
                                           "registers": [r.tobytes() for r in regs], "bands": band_keys(regs, counts)}))
             yield pd.concat(rows) if rows else pd.DataFrame({"n": [], "a": [], "b": [], "registers": [], "bands": []})
 
-    return docs.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*")
+    return docs.select(_row_key().alias("key"), sketch("text").alias("s")).select("key", "s.*")
 
 
-def _close_pairs(sets: DataFrame, least: float) -> DataFrame:
-    """Pairs ``x``, ``y`` of sets that share a band with one of its ends and look at least so similar."""
-    @F.pandas_udf("double")
-    def estimate(a: pd.Series, b: pd.Series) -> pd.Series:
-        x, y = (np.frombuffer(b"".join(s), np.uint16).reshape(-1, REGISTERS) for s in (a, b))
-        return pd.Series(similarity(x, y))
+def _row_key() -> Column:
+    """What tells rows apart: a missing id comes last, and of rows that share an id the text decides."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
-    banded = sets.select("id", F.explode("bands").alias("band"))
-    ends = banded.groupBy("band").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
-    pairs = (banded.join(ends, "band").select("id", F.explode(F.array("lo", "hi")).alias("end")).where("id != end")
-             .select(F.least("id", "end").alias("x"), F.greatest("id", "end").alias("y")).distinct())
-    return (pairs.join(sets.select(F.col("id").alias("x"), F.col("registers").alias("rx")), "x")
-            .join(sets.select(F.col("id").alias("y"), F.col("registers").alias("ry")), "y")
-            .where(estimate("rx", "ry") >= least).select("x", "y"))
 
+def _in_parts(members: DataFrame, group: str, rows: int) -> DataFrame:
+    """``members`` of groups dealt to tasks ``p``, ``q``: a group of more than ``rows`` is cut, and every two parts meet once."""
+    parts = F.ceil(F.col("members") / rows).cast("int")
+    sized = members.join(members.groupBy(group).agg(F.count("*").alias("members")), group).withColumn("parts", parts)
+    return (sized.withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("parts = 1 OR own != other")
+            .select("id", group, F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q")))
+
+
+def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``x``, ``y`` that connect all sets which share a band and look similar enough."""
+    @F.pandas_udf("boolean")
+    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(s), np.uint16).reshape(-1, REGISTERS) for s in (a, b))
+        return pd.Series(may_link(x, y, percent))
+
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        ids = rows["id"].to_numpy()
+        label = possible_groups(np.frombuffer(b"".join(rows["registers"]), np.uint16).reshape(-1, REGISTERS), percent)
+        return pd.DataFrame({"x": ids[label], "y": ids})[ids[label] != ids]
 
-def _links(docs: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
+    banded = sets.select("id", F.explode("bands").alias("band"))
+    least = banded.groupBy("band").agg(F.min("id").alias("x"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = banded.join(least, "band").select("band", "x", F.col("id").alias("y")).checkpoint()
+    registers = sets.select("id", "registers")
+    pairs = (members.where("x != y").select("x", "y").distinct()
+             .join(registers.toDF("x", "rx"), "x").join(registers.toDF("y", "ry"), "y")
+             .where(alike("rx", "ry")).select("x", "y").checkpoint())
+    apart = members.where("x != y").join(pairs, ["x", "y"], "left_anti").select("band").distinct()
+    open_bands = _in_parts(members.join(apart, "band", "left_semi").select(F.col("y").alias("id"), "band"), "band", BAND_ROWS)
+    found = open_bands.join(registers, "id").groupBy("band", "p", "q").applyInPandas(search, "x long, y long")
+    return pairs.unionByName(found)
+
+
+def _links(texts: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``id``, ``to`` that connect what whole shingle sets connect within each group."""
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("id")
+        rows = rows.drop_duplicates("id").sort_values("id")
         parts = [shingle_sets(part, size) for part in portions(rows["text"])]
         label = connected(np.concatenate([h for h, _ in parts]), np.concatenate([c for _, c in parts]), percent)
         ids = rows["id"].to_numpy()
         return pd.DataFrame({"id": ids, "to": ids[label]})[(label >= 0) & (ids[label] != ids)]
 
-    # A group over the bound is cut into parts, and every two parts are compared in a task of their own.
-    parts = F.ceil(F.col("members") / GROUP_ROWS).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    members = (groups.join(groups.groupBy("component_id").agg(F.count("*").alias("members")), "component_id")
-               .select("id", "component_id", parts.alias("parts")))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(sized_broadcast(members), "id")
-    tasks = (texts.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .where("parts = 1 OR own != other")
-             .select("id", "text", "component_id", F.least("own", "other").alias("p"), F.greatest("own", "other").alias("q")))
+    tasks = texts.join(_in_parts(groups, "component_id", GROUP_ROWS), "id")
     return tasks.groupBy("component_id", "p", "q").applyInPandas(link, "id long, to long")
 
 
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``key`` and ``n`` of each row with ``first``, the least key of its group (NULL without words)."""
+    rows = _sketches(docs, size).checkpoint()
+    same = ["a", "b", "n"]
+    sets = (rows.where("n > 0").groupBy(*same)
+            .agg(F.min("key").alias("first"), F.any_value("registers").alias("registers"), F.any_value("bands").alias("bands"))
+            .withColumn("id", F.monotonically_increasing_id()).checkpoint())
+    groups = component_labels(_possible_links(sets, percent), "x", "y").checkpoint()
+    wanted = sets.join(groups, "id", "left_semi").select("id", F.col("first").alias("key"))
+    texts = docs.select(_row_key().alias("key"), "text").join(sized_broadcast(wanted), "key").select("id", "text")
+    labels = component_labels(_links(texts, groups, size, percent), "id", "to")
+    placed = sets.join(labels, "id", "left").select(*same, "first", F.coalesce("component_id", "id").alias("component"))
+    firsts = placed.groupBy("component").agg(F.min("first").alias("first"))
+    return rows.select("key", *same).join(placed.drop("first").join(firsts, "component"), same, "left").select("key", "n", "first")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of near-duplicates: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs``.
 
@@ -230,27 +314,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     ``component_id`` is the least id that links lead to, and the document of that
     id is ``kept``.  A text of fewer words has one shingle, the whole of it.
     Without words (or NULL) it is linked with nothing and kept.  Rows that repeat
-    are linked like any equal texts; rows that share an id are one document when
-    links are followed.  A row without an id joins the group of its text.
+    are linked like any equal texts, and rows that share an id but no text are
+    documents of their own.  A row without an id joins the group of its text; a
+    group without any id has none.
     """
-    rows = _sketches(docs, shingle_words).checkpoint()
-    same = ["a", "b", "n"]
-    distinct = rows.where("n > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("id"))
-    sets = (rows.withColumn("id", F.col("doc_id")).join(distinct, [*same, "id"], "left_semi").dropDuplicates(["id"])
-            .select("id", "registers", "bands").checkpoint())
-    groups = component_labels(_close_pairs(sets, percent / 100 - MARGIN), "x", "y")
-    labels = component_labels(_links(docs, groups, shingle_words, percent), "id", "to")
-    found = distinct.join(labels, "id", "left").select(*same, F.coalesce("component_id", "id").alias("component_id"))
-    component = F.coalesce("component_id", "doc_id")
-    return (rows.select("doc_id", *same).join(found, same, "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"),
-                    F.col("doc_id").eqNullSafe(component).alias("kept")))
+    component = F.when(F.col("first").isNull(), F.col("key.doc_id")).otherwise(F.col("first.doc_id"))
+    return _grouped(docs, shingle_words, percent).select(
+        "key.doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"),
+        F.col("key.doc_id").eqNullSafe(component).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates; of rows that share its id one stays."""
-    kept = near_duplicates(docs, shingle_words, percent).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one document of each group of near-duplicates, that of the least id.
+
+    Documents that resemble no other all stay, whatever their ids (NULL or
+    shared); of rows with the same id and text one stays.
+    """
+    key = free_name(docs, "row_key")
+    kept = _grouped(docs, shingle_words, percent).where("first IS NULL OR first = key").select(F.col("key").alias(key)).distinct()
+    return docs.withColumn(key, _row_key()).join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -47,6 +47,7 @@ def test_groups_match_comparing_every_pair(spark, size, percent):
 
 def test_large_groups_are_compared_part_by_part(spark, monkeypatch):
     monkeypatch.setattr(nd, "GROUP_ROWS", 10)
+    monkeypatch.setattr(nd, "BAND_ROWS", 10)
     base = SENTENCE.split() * 3
     texts = [" ".join([*base[:i], f"x{i}", *base[i:]]) for i in range(45)]
     got = {r.doc_id: r.component_id for r in nd.near_duplicates(documents(spark, *texts), 3, 85).collect()}
@@ -59,12 +60,39 @@ def test_odd_rows(spark):
     assert len(got) == docs.count()
     assert {r.component_id for r in got if r.doc_id in (2, 3, 4)} == {2, 3, 4}
     assert nd.near_duplicates(docs.limit(0)).count() == 0
-    assert nd.drop_near_duplicates(docs).count() == 6
+    kept = nd.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and kept.count() == 7
+    assert {(r.doc_id, r.text) for r in kept.collect()} >= {(1, SENTENCE), (1, "another text"), (2, None)}
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [(1, "one two three four five six"), (1, "seven eight nine ten eleven twelve"), (None, "red green blue black white grey"),
+             (2, "north south east west up down")]
+    docs = spark.createDataFrame(texts + texts[:1], "doc_id long, text string")
+    assert sorted(nd.drop_near_duplicates(docs).collect(), key=str) == sorted(map(tuple, texts), key=str)
+
+
+def test_copies_inside_a_large_family_meet(spark):
+    # Made-up texts: all share the words of one long passage, and pairs of them differ in one word.
+    rng, common = random.Random(4), [f"c{i}" for i in range(120)]
+    texts = []
+    for i in range(3000):
+        own = [f"o{rng.randrange(10**9)}" for _ in range(120)]
+        texts += [" ".join(common + own), " ".join(common + own[:-1] + ["end"])]
+    got = {r.doc_id: r.component_id for r in nd.near_duplicates(documents(spark, *texts), 3, 85).collect()}
+    assert all(got[i] == i - i % 2 for i in range(len(texts)))
 
 
 def test_registers_estimate_similarity():
     texts = [" ".join(f"w{i}" for i in range(a, a + 1000)) for a in (0, 250)]
     hashes, counts = nd.shingle_sets(texts, 1)
     regs = nd.registers(hashes, counts)
-    assert nd.similarity(regs[:1], regs[1:])[0] == pytest.approx(0.6, abs=0.15)
+    assert nd.similarity(regs[:1], regs[1:])[0][0] == pytest.approx(0.6, abs=0.15)
     assert np.all(counts == 1000)
+
+
+def test_long_texts_are_hashed_piece_by_piece(monkeypatch):
+    text = f"{SENTENCE} \n" * 50 + "x" * 500
+    whole = nd.shingle_sets([text], 3)
+    monkeypatch.setattr(nd, "PIECE_CHARS", 37)
+    assert all(np.array_equal(a, b) for a, b in zip(whole, nd.shingle_sets([text], 3), strict=True))
