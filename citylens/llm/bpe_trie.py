@@ -15,11 +15,11 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,20 +27,23 @@ from tokenizers import Tokenizer
 from citylens.llm.batches import portions
 from citylens.llm.columns import read_table
 
-# Bounds on what a worker remembers between batches; beyond them it starts afresh.
-MAX_KEPT_WORDS = 300_000
-MAX_KEPT_PAIRS = 1_000_000
+# Bounds on what a task remembers of earlier texts; beyond them it starts afresh.
+MAX_KEPT = 150_000
+MAX_KEPT_PAIRS = 500_000
+LONG_CHUNK = 100
 
+# Python takes these four control characters for white space, vocabularies do not.
+CONTROLS = re.compile(r"[\x1c-\x1f]")
+CHUNK = re.compile(r"(?:\S|[\x1c-\x1f])+")
 
-def byte_alphabet() -> dict[int, str]:
-    """The printable character that stands for each byte in a byte-level vocabulary."""
-    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return {b: chr(b) if b in plain else chr(next(others)) for b in range(256)}
+
+def chunks(text: str) -> list[str]:
+    """The parts of ``text`` between white space; no token reaches over their ends."""
+    return CHUNK.findall(text) if CONTROLS.search(text) else text.split()
 
 
 class TrieEncoder:
-    """Encoder and decoder of one vocabulary file; keeps the encodings of recent words."""
+    """Encoder and decoder of one vocabulary file; keeps the encodings of recent words until told to forget them."""
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as f:
@@ -50,16 +53,26 @@ class TrieEncoder:
         self.ranks = {(a, b): i for i, (a, b) in enumerate(pairs)}
         self.end = model["end_of_word_suffix"]
         self.ids = model["vocab"]
-        self.longest = max(len(t.removesuffix(self.end)) for t in self.ids)
+        # The lengths of the tokens inside and at the end of words, by their last three characters.
+        lengths: dict[str, dict[str, set[int]]] = {"": {}, self.end: {}}
+        for token in self.ids:
+            letters = token.removesuffix(self.end)
+            lengths[token[len(letters):]].setdefault(letters[-3:], set()).add(len(letters))
+        self.lengths = {end: {k: sorted(v) for k, v in table.items()} for end, table in lengths.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.strings = {i: t for t, i in (self.ids | self.special).items()}
-        self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.normalize = Tokenizer.from_file(path).normalizer.normalize_str
-        self.bytes = byte_alphabet()
+        self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
+        # Normalising and splitting are the library's own, so that both know the same characters.
+        library = Tokenizer.from_file(path)
+        self.normalize, self.split_words = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.halves = {a + b: (a, b) for a, b in self.ranks}
-        self.edges: dict[tuple[str, int], list[tuple[str, float, float]]] = {}
-        self.follows: dict[tuple[str, str], bool] = {}
+        self.edges: tuple[dict[str, list[tuple[str, float, float]]], ...] = ({}, {})
+        self.forget()
+
+    def forget(self) -> None:
+        """Free what was kept of earlier texts."""
+        self.follows: dict[int, bool] = {}
+        self.words: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
 
     def edge(self, token: str, side: int) -> list[tuple[str, float, float]]:
@@ -67,7 +80,7 @@ class TrieEncoder:
 
         Each with the rank of the merge that makes it and of the one that takes it up.
         """
-        found = self.edges.get((token, side))
+        found = self.edges[side].get(token)
         if found is None:
             found, symbol, taken = [], token, float("inf")
             while symbol in self.halves:
@@ -75,39 +88,55 @@ class TrieEncoder:
                 found.append((symbol, made, taken))
                 symbol, taken = self.halves[symbol][side], made
             found.append((symbol, -1, taken))
-            self.edges[token, side] = found
+            self.edges[side][token] = found
         return found
 
     def may_follow(self, before: str, token: str) -> bool:
-        """Whether ``before`` and ``token`` stay as they are when encoded together (``before`` may be empty).
+        """Whether ``before`` and ``token`` stay as they are when encoded together.
 
         They do unless two symbols that meet at the boundary merge before either is
         taken up by a merge on its own side; of equal merges the left one comes first.
         """
-        found = self.follows.get((before, token))
-        if found is None:
-            if len(self.follows) > MAX_KEPT_PAIRS:
-                self.follows.clear()
-            found = self.follows[before, token] = not before or not any(
-                made_x < taken_y and made_y < taken_x and (rank := self.ranks.get((x, y))) is not None
-                and rank < taken_x and rank <= taken_y
-                for x, made_x, taken_x in self.edge(before, 1) for y, made_y, taken_y in self.edge(token, 0))
-        return found
+        for x, made_x, taken_x in self.edge(before, 1):
+            for y, made_y, taken_y in self.edge(token, 0):
+                if made_x < taken_y and made_y < taken_x:
+                    rank = self.ranks.get((x, y))
+                    if rank is not None and rank < taken_x and rank <= taken_y:
+                        return False
+        return True
 
     def last_token(self, word: str, upto: int, last: list[str], end: str = "") -> str:
-        """The last token of the encoding of ``word[:upto]``, from those of the shorter prefixes."""
-        for start in range(max(0, upto - self.longest), upto):
-            token = word[start:upto] + end
-            if token in self.ids and self.may_follow(last[start], token):
-                return token
+        """The last token of the encoding of ``word[:upto]``, from those of the shorter prefixes.
+
+        Encodings are unique, so the first token that fits is the one.
+        """
+        ids, follows, lengths = self.ids, self.follows, self.lengths[end]
+        for k in range(min(3, upto), 0, -1):
+            for length in lengths.get(word[upto - k:upto], ()):
+                start = upto - length
+                if start < 0:
+                    break
+                token = word[start:upto] + end
+                if token in ids:
+                    if not start:
+                        return token
+                    pair = ids[last[start]] << 32 | ids[token]
+                    fits = follows.get(pair)
+                    if fits is None:
+                        fits = follows[pair] = self.may_follow(last[start], token)
+                    if fits:
+                        return token
         raise ValueError(f"the vocabulary does not cover {word!r}")
 
     def encode_words(self, words: Iterable[str]) -> None:
-        """Put the ids of ``words`` among the known ones, walking their trie depth first."""
-        mapped = sorted(("".join(map(self.bytes.__getitem__, w.encode("utf-8"))), w) for w in words)
+        """Put the ids of ``words`` (in the byte-level alphabet) among the known ones, walking their trie depth first."""
         before, last = "", [""]
-        for word, source in mapped:
-            shared = len(os.path.commonprefix((before, word)))
+        for word in sorted(words):
+            shared = 0
+            for a, b in zip(before, word):
+                if a != b:
+                    break
+                shared += 1
             del last[shared + 1:]
             for upto in range(len(last), len(word)):
                 last.append(self.last_token(word, upto, last))
@@ -116,18 +145,37 @@ class TrieEncoder:
             while at:
                 tokens.append(last[at])
                 at -= len(last[at])
-            self.known[source] = array("I", [self.ids[t] for t in reversed(tokens)]).tobytes()
+            self.words[word] = array("I", [self.ids[t] for t in reversed(tokens)]).tobytes()
             before = word[:len(last) - 1]
 
+    def pieces(self, chunk: str) -> list[str | int]:
+        """The words of ``chunk`` in the byte-level alphabet, and the ids of special tokens in it."""
+        if chunk.isascii() and chunk.isalpha():
+            return [chunk.lower()]
+        found: list[str | int] = []
+        for part in self.split_special.split(chunk):
+            if part in self.special:
+                found.append(self.special[part])
+            elif part:
+                found += [word for word, _ in self.split_words(self.normalize(part))]
+        return found
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers; special tokens in a text keep their own ids."""
-        parts = [[self.special[x] if x in self.special else self.words.findall(self.normalize(x))
-                  for x in self.split_special.split(text)] for text in texts]
-        if len(self.known) > MAX_KEPT_WORDS:
-            self.known.clear()
-        self.encode_words({w for p in parts for x in p if isinstance(x, list) for w in x} - self.known.keys())
-        return [b"".join(b"".join(map(self.known.__getitem__, x)) if isinstance(x, list) else array("I", [x]).tobytes()
-                         for x in p) for p in parts]
+        if len(self.known) > MAX_KEPT or len(self.words) > MAX_KEPT:
+            self.known, self.words = {}, {}
+        if len(self.follows) > MAX_KEPT_PAIRS:
+            self.follows = {}
+        parts = [chunks(text) for text in texts]
+        new = {c: self.pieces(c) for c in set().union(*parts) - self.known.keys()}
+        self.encode_words({w for p in new.values() for w in p if isinstance(w, str)} - self.words.keys())
+        for chunk, found in new.items():
+            self.known[chunk] = b"".join([self.words[w] if isinstance(w, str) else array("I", [w]).tobytes() for w in found])
+        encoded = [b"".join(map(self.known.__getitem__, p)) for p in parts]
+        for chunk in new:
+            if len(chunk) > LONG_CHUNK:
+                del self.known[chunk]
+        return encoded
 
     def decode(self, ids: bytes) -> str:
         """The token strings of ``ids`` with a space between them, as these vocabularies define no other decoder."""
@@ -155,8 +203,11 @@ def encode_documents(docs: DataFrame, path: str, text: str = "text") -> DataFram
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = encoder_of(path)
-        for batch in batches:
-            yield pd.Series([ids for part in portions(batch) for ids in encoder.encode(part)], dtype=object)
+        try:
+            for batch in batches:
+                yield pd.Series([ids for part in portions(batch) for ids in encoder.encode(part)], dtype=object)
+        finally:
+            encoder.forget()
 
     return docs.withColumn("token_ids", encode(F.col(text)))
 
@@ -181,12 +232,15 @@ def round_trip(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     @F.pandas_udf("token_ids binary, decoded string")
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = encoder_of(path)
-        for batch in batches:
-            ids = [x for part in portions(batch) for x in encoder.encode(part)]
-            yield pd.DataFrame({"token_ids": ids, "decoded": [encoder.decode(x) for x in ids]}, dtype=object)
-
-    found = docs.withColumn("_tokens", both(F.col(text)))
-    return found.withColumns({c: F.col("_tokens")[c] for c in ("token_ids", "decoded")}).drop("_tokens")
+        try:
+            for batch in batches:
+                ids = [x for part in portions(batch) for x in encoder.encode(part)]
+                yield pd.DataFrame({"token_ids": ids, "decoded": [encoder.decode(x) for x in ids]}, dtype=object)
+        finally:
+            encoder.forget()
+
+    others = [f"`{c}`" for c in docs.columns if c not in ("token_ids", "decoded")]
+    return docs.select(*others, both(F.col(text)).alias("token_ids")).select(*others, "token_ids.*")
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ ODD = ["", "  ", "<|endoftext|>x <|startoftext|>", "It's don't we'll I'd", "İst
 
 def test_ids_and_text_equal_the_library(spark):
     rng = random.Random(1)
-    texts = [*ODD, SENTENCE, *["".join(rng.choice("abcdefghinorstuxyz'  éß.0") for _ in range(200)) for _ in range(500)]]
+    texts = [*ODD, SENTENCE, *["".join(rng.choice("abcdefghinorstuxyz'  éß.0") for _ in range(200)) for _ in range(500)],
+             *["".join(chr(c) for c in (rng.randrange(0x110000) for _ in range(20)) if not 0xD800 <= c < 0xE000) for _ in range(500)]]
     library = Tokenizer.from_file(vocabulary_path())
     rows = decode_documents(encode_documents(documents(spark, *texts), vocabulary_path()), vocabulary_path()).collect()
     for r in rows:
@@ -26,7 +27,7 @@ def test_encodings_do_not_depend_on_the_words_before():
     encoder = encoder_of(vocabulary_path())
     words = ["straw", "strawberry", "strawberries", "st", "strange"]
     together = encoder.encode([" ".join(words)])[0]
-    encoder.known.clear()
+    encoder.forget()
     assert together == b"".join(encoder.encode([w])[0] for w in reversed(words[::-1]))
 
 
