@@ -67,13 +67,19 @@ def base_spans(text: str) -> list[Span]:
 
 MARK = re.compile(r"[0-9@]")
 STOPS = re.compile(r"[\s\"'<>\[\]{},;|=*#$%&!]")
-PRIVATE_FORMAT = re.compile(r"[0-9a-fA-F]{24,}|(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{24,}|[0-9]{12,19}|[0-9]{3}-[0-9]{2}-[0-9]{4}|.+@.+\..+")
+PRIVATE_FORMAT = re.compile(r"[0-9a-fA-F]{24,}|(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{24,}|[0-9]{12,19}|[0-9]{3}-[0-9]{2}-[0-9]{4}")
 # Words near private values, and words near public numbers, in the languages of the corpus.
 PRIVATE_WORDS = re.compile(r"token|key|secret|passw|mail|phone|tel|card|account|konto|karte|carte|tarjeta|cuenta|login|user", re.IGNORECASE)
 PUBLIC_WORDS = re.compile(r"version|licen[sc]e|cc by|page|seite|chapter|kapitel|figure|year|jahr|http|www", re.IGNORECASE)
 CONTEXT = 20
 
 
+def has_private_format(value: str) -> bool:
+    """Whether ``value`` looks like a key, a number of an account or person, or an address with ``@`` and a dot after it."""
+    at = value.find("@", 1)
+    return PRIVATE_FORMAT.fullmatch(value) is not None or (at > 0 and value.find(".", at + 2, len(value) - 1) > 0)
+
+
 def candidates(text: str) -> Iterator[tuple[int, int, tuple[int, ...], tuple[int, ...]]]:
     """Strings with digits or ``@`` between blanks, quotes and signs: start, end, votes and features.
 
@@ -90,7 +96,7 @@ def candidates(text: str) -> Iterator[tuple[int, int, tuple[int, ...], tuple[int
             end -= 1
         value, around = text[start:end], text[max(0, start - CONTEXT):start]
         digits = sum(c.isdigit() for c in value)
-        votes = (1 if PRIVATE_FORMAT.fullmatch(value) else -1 if len(value) < 8 else 0,
+        votes = (1 if has_private_format(value) else -1 if len(value) < 8 else 0,
                  1 if PRIVATE_WORDS.search(around) else -1 if PUBLIC_WORDS.search(around) else 0,
                  1 if digits >= 9 else -1 if digits <= 4 else 0)
         features = (min(digits, 20) // 4, min(len(value), 48) // 8, int("@" in value), int(any(c.isalpha() for c in value)),
@@ -146,10 +152,14 @@ def fit_span_classifier(docs: DataFrame, text: str = "text") -> SpanClassifier:
 
 def all_spans(text: str, base: list[Span], model: SpanClassifier) -> list[Span]:
     """``base`` and the private candidates apart from it, as kinds ``secret`` (with letters) and ``number``."""
-    taken = sorted((s, e) for _, s, e in base)
+    # Candidates come in order, so those of the base spans that end before one are passed for good.
+    taken, first = sorted((e, s) for _, s, e in base), 0
+    starts = np.minimum.accumulate([s for _, s in reversed(taken)])[::-1] if taken else []
     found = []
     for start, end, _, features in candidates(text):
-        if model.is_private(features) and not any(s < end and start < e for s, e in taken):
+        while first < len(taken) and taken[first][0] <= start:
+            first += 1
+        if (first == len(taken) or starts[first] >= end) and model.is_private(features):
             found.append(("secret" if any(c.isalpha() for c in text[start:end]) else "number", start, end))
     return base + sorted(found)
 

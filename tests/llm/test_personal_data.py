@@ -1,7 +1,7 @@
 import random
 import re
 
-from citylens.llm.personal_data import SpanClassifier, base_spans, find_personal_data, fit_span_classifier, redact
+from citylens.llm.personal_data import SpanClassifier, all_spans, base_spans, find_personal_data, fit_span_classifier, redact
 from tests.llm.rows import documents, odd_documents
 
 
@@ -43,3 +43,9 @@ def test_odd_rows(spark):
     got = find_personal_data(docs, fit_span_classifier(docs))
     assert got.count() == docs.count() and got.where("text IS NULL AND found.redacted IS NOT NULL").count() == 0
     assert fit_span_classifier(docs.limit(0)) == SpanClassifier()
+
+
+def test_long_texts_take_time_in_proportion():
+    # Made-up text; searching it in the square of its length would take minutes.
+    text = "a@" * 500_000
+    assert all_spans(text, base_spans(text), SpanClassifier()) == []
