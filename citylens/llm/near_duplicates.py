@@ -9,11 +9,13 @@ each group whole shingle sets decide.
 Copies never meet in pairs: equal shingle sets are one node, and the members of a
 band are first compared only with its least one.  Where all look alike they are
 connected already.  In every other band all members are searched for links, in
-tasks of bounded size that pass by what they have connected.
+tasks of bounded size that pass by what they have connected.  Where a common passage
+fills a band with thousands of texts, only those that share a second one are searched.
 """
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 
@@ -32,6 +34,10 @@ REGISTERS, MANTISSA = 128, 10
 WIDTHS, SMALL_SET = (5, 15, 42), 64
 # Standard deviations that an estimate may lie below the wanted similarity and still count as a possible link.
 DEVIATIONS = 4.5
+# Registers that rule out most pairs before all are compared.
+HEAD = 32
+# Members of a band without a common likeness from which on two bands have to agree.
+LARGE_BAND = 1_000
 # Members of a band, and documents of a group, that are compared in one task; more of them are compared part by part.
 BAND_ROWS = GROUP_ROWS = 20_000
 # Characters of a long text that are cut into words at once.
@@ -164,22 +170,32 @@ def may_link(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
 def possible_groups(regs: np.ndarray, percent: int) -> np.ndarray:
     """Component number of each register row, where rows are linked that :func:`may_link`.
 
-    A row is compared only with those that are not yet in a component.
+    A row is compared only with those that are not yet in a component, and with
+    most of them only by its first registers.
     """
-    label = np.full(len(regs), -1)
-    free = np.arange(len(regs))
-    queue: list[int] = []
-    component = -1
-    while len(free):
-        if not queue:
-            component = free[0]
-            label[component] = component
-            queue.append(component)
-        else:
-            linked = free[may_link(regs[queue.pop()][None, :], regs[free], percent)]
-            label[linked] = component
-            queue.extend(linked.tolist())
-        free = free[label[free] < 0]
+    label, free = np.full(len(regs), -1), np.arange(len(regs))
+    # The first registers stand in columns, which is faster to compare.
+    heads = np.ascontiguousarray(regs[:, :HEAD].T)
+    filled = np.count_nonzero(heads, axis=0)
+    used, wanted = np.arange(HEAD + 1), percent / 100
+    least = used * wanted - DEVIATIONS * np.sqrt(used * wanted * (1 - wanted))
+    for component in range(len(regs)):
+        if label[component] >= 0:
+            continue
+        label[component] = component
+        queue = [component]
+        while queue:
+            is_open = label[free] < 0
+            if 8 * np.count_nonzero(is_open) < 7 * len(free):
+                free, heads, filled = free[is_open], heads[:, is_open], filled[is_open]
+            one = regs[queue.pop()]
+            own = one[:HEAD, None]
+            same = np.add.reduce((heads == own) & (own != 0), axis=0, dtype=np.uint8)
+            near = free[same >= least[np.maximum(filled, np.count_nonzero(own))]]
+            near = near[label[near] < 0]
+            near = near[may_link(one[None, :], regs[near], percent)]
+            label[near] = component
+            queue.extend(near.tolist())
     return label
 
 
@@ -264,17 +280,30 @@ def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
         label = possible_groups(np.frombuffer(b"".join(rows["registers"]), np.uint16).reshape(-1, REGISTERS), percent)
         return pd.DataFrame({"x": ids[label], "y": ids})[ids[label] != ids]
 
-    banded = sets.select("id", F.explode("bands").alias("band"))
-    least = banded.groupBy("band").agg(F.min("id").alias("x"), F.count("*").alias("n")).where("n > 1").drop("n")
-    members = banded.join(least, "band").select("band", "x", F.col("id").alias("y")).checkpoint()
     registers = sets.select("id", "registers")
-    pairs = (members.where("x != y").select("x", "y").distinct()
-             .join(registers.toDF("x", "rx"), "x").join(registers.toDF("y", "ry"), "y")
-             .where(alike("rx", "ry")).select("x", "y").checkpoint())
-    apart = members.where("x != y").join(pairs, ["x", "y"], "left_anti").select("band").distinct()
-    open_bands = _in_parts(members.join(apart, "band", "left_semi").select(F.col("y").alias("id"), "band"), "band", BAND_ROWS)
-    found = open_bands.join(registers, "id").groupBy("band", "p", "q").applyInPandas(search, "x long, y long")
-    return pairs.unionByName(found)
+    banded = sets.select("id", F.explode("bands").alias("band"))
+    links, large = [], None
+    for last in (False, True):
+        least = banded.groupBy("band").agg(F.min("id").alias("x"), F.count("*").alias("n")).where("n > 1")
+        members = banded.join(least, "band").select("band", "n", "x", F.col("id").alias("y")).checkpoint()
+        pairs = (members.where("x != y").select("x", "y").distinct()
+                 .join(registers.toDF("x", "rx"), "x").join(registers.toDF("y", "ry"), "y")
+                 .where(alike("rx", "ry")).select("x", "y").checkpoint())
+        apart = members.where("x != y").join(pairs, ["x", "y"], "left_anti").select("band").distinct()
+        unsettled = members.join(apart, "band", "left_semi").select(F.col("y").alias("id"), "band", "n")
+        if not last:
+            large = unsettled.where(F.col("n") > LARGE_BAND)
+            unsettled = unsettled.where(F.col("n") <= LARGE_BAND)
+        found = (_in_parts(unsettled.drop("n"), "band", BAND_ROWS).join(registers, "id")
+                 .groupBy("band", "p", "q").applyInPandas(search, "x long, y long"))
+        links += [pairs, found]
+        if last or large.isEmpty():
+            break
+        # Two sets that are near enough share several bands, so members that share only this one need not meet.
+        others = F.filter("bands", lambda b: b != F.col("band"))
+        both = F.transform(others, lambda b: F.xxhash64(F.least(b, "band"), F.greatest(b, "band")))
+        banded = large.join(sets.select("id", "bands"), "id").select("id", F.explode(both).alias("band")).distinct()
+    return functools.reduce(DataFrame.unionByName, links)
 
 
 def _links(texts: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:

@@ -72,11 +72,13 @@ def test_different_texts_stay_whatever_their_ids(spark):
     assert sorted(nd.drop_near_duplicates(docs).collect(), key=str) == sorted(map(tuple, texts), key=str)
 
 
-def test_copies_inside_a_large_family_meet(spark):
+@pytest.mark.parametrize("large", [1000, 20])
+def test_copies_inside_a_large_family_meet(spark, monkeypatch, large):
+    monkeypatch.setattr(nd, "LARGE_BAND", large)
     # Made-up texts: all share the words of one long passage, and pairs of them differ in one word.
     rng, common = random.Random(4), [f"c{i}" for i in range(120)]
     texts = []
-    for i in range(3000):
+    for i in range(1500):
         own = [f"o{rng.randrange(10**9)}" for _ in range(120)]
         texts += [" ".join(common + own), " ".join(common + own[:-1] + ["end"])]
     got = {r.doc_id: r.component_id for r in nd.near_duplicates(documents(spark, *texts), 3, 85).collect()}
