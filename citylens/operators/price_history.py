@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citylens.functions.lines import file_date, is_valid_line, parsed_columns
+from citylens.functions.numeric import as_decimal
+from citylens.functions.people import millis_to_utc_date
+from citylens.operators.asof import asof_join
 from citylens.operators.joins import sized_broadcast
 from citylens.operators.price_index import fit_city_levels, largest_component
 from citylens.operators.price_lines import LINE_CHECK_SQL
+from citylens.sources.updates import finished_updates, read_latest, read_updates, write_update
 
 DATED_PRICES_SQL = f"""
 SELECT line_id, TRY_CAST(trim(parts[1], ' ') AS BIGINT) AS city_id, TRY_CAST(trim(parts[2], ' ') AS BIGINT) AS product_id,
@@ -42,6 +45,32 @@ SELECT month, matched_cnt, price_change,
 FROM c
 """
 
+PRICE_DURATION_CURVE_SQL = f"""
+WITH p AS ({PRICE_HISTORY_SQL}),
+d AS (SELECT product_id, valid_to IS NOT NULL AS ended,
+             coalesce(valid_to - valid_from + 1, (SELECT max(delivery_date) FROM ({DATED_PRICES_SQL})) - valid_from)::INT AS days FROM p),
+e AS (SELECT product_id, days, count(*)::BIGINT AS ended_cnt FROM d WHERE ended GROUP BY 1, 2),
+r AS (SELECT e.*, (SELECT count(*) FROM d WHERE d.product_id = e.product_id AND d.days >= e.days)::BIGINT AS at_risk_cnt FROM e)
+SELECT product_id, days, at_risk_cnt, ended_cnt,
+       product(1 - ended_cnt / at_risk_cnt) OVER (PARTITION BY product_id ORDER BY days) AS share_lasting
+FROM r
+"""
+
+BASKET_COST_AT_REGISTRATION_SQL = f"""
+WITH p AS (SELECT * FROM ({PRICE_HISTORY_SQL}) WHERE product_id IN (SELECT product_id FROM products_for_stat)),
+m AS (SELECT DISTINCT ok_city_id, rs_city_id FROM rs_city WHERE rs_city_id IS NOT NULL),
+u AS (SELECT row_number() OVER () AS i, user_id, create_date, rs_city_id,
+             (DATE '1970-01-01' + CAST(floor(create_date / 86400000) AS INT)) AS day
+      FROM demography LEFT JOIN m ON ok_city_id = city_id)
+SELECT any_value(user_id) AS user_id, any_value(create_date) AS create_date, any_value(rs_city_id) AS city_id,
+       count(price)::BIGINT AS priced_cnt, sum(price) AS basket_cost
+FROM u LEFT JOIN p ON p.city_id = rs_city_id AND valid_from <= day AND (valid_to IS NULL OR day <= valid_to) GROUP BY i
+"""
+
+# Parts of the history that are rewritten on their own.
+BUCKETS = 32
+
+_PERIODS = "city_id BIGINT, product_id BIGINT, valid_from DATE, valid_to DATE, price DOUBLE, delivery_cnt BIGINT"
 _DAILY = "city_id BIGINT, product_id BIGINT, delivery_date DATE, line_id BIGINT, price DOUBLE"
 
 
@@ -79,29 +108,73 @@ def price_periods(prices: DataFrame) -> DataFrame:
 def update_price_history(spark: SparkSession, lines: DataFrame, store_dir: str) -> DataFrame:
     """Take a delivery into the price history under ``store_dir`` and return all periods.
 
-    ``store_dir/daily`` collects one price per city, product, date and delivery, and
-    the periods follow from all of them.  So a late delivery corrects earlier
-    periods, and one applied twice changes nothing.  Each update writes
-    ``store_dir/periods`` as a new ``version``, and :func:`read_price_history` reads
-    the last one.
+    ``store_dir/daily`` collects one price per city, product, date and delivery.  The
+    periods follow from it by buckets of cities and products, and only the buckets
+    that a delivery touches are read and written again.  So a late delivery corrects
+    earlier periods, and one applied twice changes nothing.  An update that was
+    stopped is made up for by the next one; until then readers see the state before.
     """
-    last_of_day(dated_prices(lines)).write.mode("append").parquet(f"{store_dir}/daily")
-    periods = price_periods(spark.read.schema(_DAILY).parquet(f"{store_dir}/daily"))
-    version = (_last_version(spark, store_dir) or 0) + 1
-    periods.write.parquet(f"{store_dir}/periods/version={version}")
+    daily, periods = f"{store_dir}/daily", f"{store_dir}/periods"
+    bucket = F.pmod(F.xxhash64("city_id", "product_id"), F.lit(BUCKETS)).cast("int")
+    name = write_update(last_of_day(dated_prices(lines)).withColumn("bucket", bucket), daily, "bucket")
+    prices = read_updates(spark, daily, f"{_DAILY}, bucket INT")
+    # The periods have the name of the last delivery in them: after a stop there are later ones.
+    done = finished_updates(spark, periods)
+    new = prices.where(F.col("update") > done[-1]) if done else prices
+    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
+    found = price_periods(prices.where(F.col("bucket").isin(touched))).withColumn("bucket", bucket)
+    write_update(found, periods, "bucket", name)
     return read_price_history(spark, store_dir)
 
 
-def _last_version(spark: SparkSession, store_dir: str) -> int | None:
-    try:
-        return spark.read.parquet(f"{store_dir}/periods").agg(F.max("version")).first()[0]
-    except AnalysisException:
-        return None
+def read_price_history(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The periods as of the last finished update."""
+    return read_latest(spark, f"{store_dir}/periods", f"{_PERIODS}, bucket INT", "bucket").drop("bucket")
 
 
-def read_price_history(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The periods as of the last update."""
-    return spark.read.parquet(f"{store_dir}/periods/version={_last_version(spark, store_dir)}")
+def price_duration_curve(periods: DataFrame, last_date: Column) -> DataFrame:
+    """How long prices last: for each product the share of prices still the same after a number of days.
+
+    A period that has not ended by ``last_date``, the date of the latest delivery,
+    counts as long as it is known to have lasted (Kaplan-Meier estimate).  There is
+    a row for each number of days after which a price of the product changed.  The
+    windows hold one row per product and number of days.
+    """
+    ended = F.col("valid_to").isNotNull()
+    days = F.when(ended, F.datediff("valid_to", "valid_from") + 1).otherwise(F.datediff(last_date, F.col("valid_from")))
+    by_days = periods.groupBy("product_id", days.alias("days")).agg(F.count("*").alias("n"), F.count_if(ended).alias("ended_cnt"))
+    longer = Window.partitionBy("product_id").orderBy(F.desc("days"))
+    shorter = Window.partitionBy("product_id").orderBy("days")
+    at_risk = by_days.withColumn("at_risk_cnt", F.sum("n").over(longer)).where("ended_cnt > 0")
+    # A product of shares, of which the last may be 0.
+    share = F.exp(F.sum(F.when(F.col("ended_cnt") < F.col("at_risk_cnt"), F.log1p(-F.col("ended_cnt") / F.col("at_risk_cnt")))
+                        .otherwise(float("-inf"))).over(shorter))
+    return at_risk.select("product_id", "days", "at_risk_cnt", "ended_cnt", share.alias("share_lasting"))
+
+
+def basket_by_day(periods: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """What the watchlist costs in each city from each day on which a price of it changes: ``priced_cnt``, ``basket_cost``.
+
+    Only changes are added up, so the running sums take one row per city and day.
+    """
+    wanted = sized_broadcast(watchlist.where(F.col("product_id").isNotNull()).select("product_id").distinct())
+    price = as_decimal("price")
+    before = F.lag(price).over(Window.partitionBy("city_id", "product_id").orderBy("valid_from"))
+    changes = (periods.join(wanted, "product_id", "left_semi").withColumn("before", before)
+               .groupBy("city_id", F.col("valid_from").alias("day"))
+               .agg(F.count_if(F.col("before").isNull()).alias("added"), F.sum(price - F.coalesce("before", F.lit(0))).alias("change")))
+    so_far = Window.partitionBy("city_id").orderBy("day")
+    return changes.select("city_id", "day", F.sum("added").over(so_far).alias("priced_cnt"),
+                          F.sum("change").over(so_far).cast("double").alias("basket_cost"))
+
+
+def basket_cost_at_registration(periods: DataFrame, watchlist: DataFrame, crosswalk: DataFrame, users: DataFrame) -> DataFrame:
+    """Each profile row and survey city of its user with what the watchlist cost there on the day of registration."""
+    cities = sized_broadcast(crosswalk.where("rs_city_id IS NOT NULL").select(F.col("ok_city_id"), F.col("rs_city_id")).distinct())
+    registered = (users.select("user_id", "create_date", F.col("city_id").alias("ok_city_id")).join(cities, "ok_city_id", "left")
+                  .select("user_id", "create_date", F.col("rs_city_id").alias("city_id"), millis_to_utc_date("create_date").alias("day")))
+    return asof_join(registered, basket_by_day(periods, watchlist), "city_id", "day").select(
+        "user_id", "create_date", "city_id", F.coalesce(F.col("last.priced_cnt"), F.lit(0)).alias("priced_cnt"), "last.basket_cost")
 
 
 def watchlist_inflation(lines: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -146,3 +146,19 @@ def price_histogram_by_product(price: DataFrame) -> DataFrame:
     return (price.where(F.col("product_id").isNotNull() & (p > 0))
             .select("product_id", bucket.alias("bucket"))
             .groupBy("product_id", "bucket").agg(F.count("*").alias("obs_cnt")))
+
+
+def city_assortment_overlap(price: DataFrame) -> DataFrame:
+    """About how many products any two survey cities share, and how many at least one of them has.
+
+    One set sketch per city stands for its products, whatever their prices; two of
+    them give both numbers, exactly up to 16,384 products and within about two
+    percent beyond.  The result has a row for every two cities, so their number has to
+    be that of a dimension.
+    """
+    sketches = (price.where("city_id IS NOT NULL").groupBy("city_id")
+                .agg(F.theta_sketch_agg("product_id", 14).alias("products")).checkpoint())
+    a, b = (sketches.select(F.col("city_id").alias(f"city_id_{x}"), F.col("products").alias(x)) for x in "ab")
+    return a.join(sized_broadcast(b, 5_000), F.col("city_id_a") < F.col("city_id_b")).select(
+        "city_id_a", "city_id_b", F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("shared_cnt"),
+        F.theta_sketch_estimate(F.theta_union("a", "b", 14)).alias("either_cnt"))

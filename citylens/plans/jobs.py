@@ -23,6 +23,7 @@ from citylens.operators import price_history as hist
 from citylens.operators import price_index as pidx
 from citylens.operators import price_lines as pl
 from citylens.operators import price_stats as ps
+from citylens.operators import price_summaries as summ
 from citylens.operators import profiles as prof
 from citylens.operators import quality as qual
 from citylens.operators import ranking as rk
@@ -528,6 +529,35 @@ def price_history(spark: SparkSession, base_dir: str, store_dir: str | None = No
     return hist.update_price_history(spark, _lines(spark, base_dir), store_dir or scratch_dir(spark, "price_history"))
 
 
+def basket_cost_at_registration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the watchlist cost in each user's city on the day they registered."""
+    t = Tables.from_dir(spark, base_dir)
+    return hist.basket_cost_at_registration(price_history(spark, base_dir), t.watchlist, t.crosswalk, t.users)
+
+
+def price_duration_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each product the share of prices still unchanged after a number of days."""
+    last = hist.dated_prices(_lines(spark, base_dir)).agg(F.max("delivery_date")).first()[0]
+    return hist.price_duration_curve(price_history(spark, base_dir), F.lit(last).cast("date"))
+
+
+def rolling_price_stat(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Report 1 over the thirty days up to each delivery date, from stored daily statistics."""
+    return summ.rolling_price_stat(spark, _lines(spark, base_dir), load_table(spark, base_dir, "products_for_stat"),
+                                   store_dir or scratch_dir(spark, "rolling"))
+
+
+def price_quartiles_by_period(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Approximate price quartiles per product and month, quarter and year, from stored monthly sketches."""
+    return summ.price_quartiles_by_period(
+        summ.refresh_monthly_sketches(spark, _lines(spark, base_dir), store_dir or scratch_dir(spark, "quartiles")))
+
+
+def city_assortment_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """About how many products any two survey cities have in common."""
+    return sk.city_assortment_overlap(_price(spark, base_dir))
+
+
 def watchlist_inflation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly price change of the watchlist and its chained index."""
     return hist.watchlist_inflation(_lines(spark, base_dir), load_table(spark, base_dir, "products_for_stat"))

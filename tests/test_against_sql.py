@@ -14,6 +14,7 @@ from citylens.operators import graph
 from citylens.operators import price_history as hist
 from citylens.operators import price_lines as pl
 from citylens.operators import price_stats as ps
+from citylens.operators import price_summaries as summ
 from citylens.operators import profiles as prof
 from citylens.operators import quality as qual
 from citylens.operators import ranking as rk
@@ -59,6 +60,9 @@ CASES = {
     "product_price_median": (jobs.product_price_median, rk.PRODUCT_PRICE_MEDIAN_SQL),
     "price_percent_rank": (jobs.price_percent_rank, rk.PRICE_PERCENT_RANK_SQL),
     "price_history": (jobs.price_history, hist.PRICE_HISTORY_SQL),
+    "price_duration_curve": (jobs.price_duration_curve, hist.PRICE_DURATION_CURVE_SQL),
+    "basket_cost_at_registration": (jobs.basket_cost_at_registration, hist.BASKET_COST_AT_REGISTRATION_SQL),
+    "rolling_price_stat": (jobs.rolling_price_stat, summ.ROLLING_PRICE_STAT_SQL),
     "watchlist_inflation": (jobs.watchlist_inflation, hist.WATCHLIST_INFLATION_SQL),
     "city_demography_history": (jobs.city_demography_history, demo.CITY_DEMOGRAPHY_HISTORY_SQL),
     "watchlist_prices_by_age_band": (jobs.watchlist_prices_by_age_band, demo.WATCHLIST_PRICES_BY_AGE_BAND_SQL),
