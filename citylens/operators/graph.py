@@ -3,8 +3,9 @@
 Each round links every node's neighbours to the least of them, first among the
 larger neighbours and then among the smaller ones.  That halves the length of
 chains, so the number of rounds grows with the logarithm of the longest chain.
-Least neighbours are grouped minimums, combined inside each task, so a node with
-many neighbours burdens no single task.  The edges are checkpointed after each
+Least neighbours are grouped minimums, combined inside each task.  They are joined
+back to all neighbours of a node; where a node has very many, adaptive execution
+splits them over several tasks (``spark.sql.adaptive.skewJoin.enabled``).  The edges are checkpointed after each
 round, which cuts lineage and survives lost executors.
 """
 
