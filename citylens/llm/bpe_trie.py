@@ -28,7 +28,7 @@ from citylens.llm.batches import portions
 from citylens.llm.columns import read_table
 
 # Bounds on what a task remembers of earlier texts; beyond them it starts afresh.
-MAX_KEPT = 150_000
+MAX_KEPT = 300_000
 MAX_KEPT_PAIRS = 500_000
 LONG_CHUNK = 100
 
@@ -58,13 +58,18 @@ class TrieEncoder:
         for token in self.ids:
             letters = token.removesuffix(self.end)
             lengths[token[len(letters):]].setdefault(letters[-3:], set()).add(len(letters))
-        self.lengths = {end: {k: sorted(v) for k, v in table.items()} for end, table in lengths.items()}
+        # Shorter tokens may end there as well.
+        self.lengths = {end: {k: sorted(v.union(*(table.get(k[i:], ()) for i in range(1, len(k))))) for k, v in table.items()}
+                        for end, table in lengths.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.strings = {i: t for t, i in (self.ids | self.special).items()}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         # Normalising and splitting are the library's own, so that both know the same characters.
         library = Tokenizer.from_file(path)
         self.normalize, self.split_words = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
+        # The same pattern for printable ASCII, which the byte-level alphabet leaves as it is.
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.plain = re.compile(pattern.replace("\\p{L}", "a-z").replace("\\p{N}", "0-9"))
         self.halves = {a + b: (a, b) for a, b in self.ranks}
         self.edges: tuple[dict[str, list[tuple[str, float, float]]], ...] = ({}, {})
         self.forget()
@@ -111,21 +116,21 @@ class TrieEncoder:
         Encodings are unique, so the first token that fits is the one.
         """
         ids, follows, lengths = self.ids, self.follows, self.lengths[end]
-        for k in range(min(3, upto), 0, -1):
-            for length in lengths.get(word[upto - k:upto], ()):
-                start = upto - length
-                if start < 0:
-                    break
-                token = word[start:upto] + end
-                if token in ids:
-                    if not start:
-                        return token
-                    pair = ids[last[start]] << 32 | ids[token]
-                    fits = follows.get(pair)
-                    if fits is None:
-                        fits = follows[pair] = self.may_follow(last[start], token)
-                    if fits:
-                        return token
+        ending = word[upto - 3 if upto > 3 else 0:upto]
+        for length in lengths.get(ending) or lengths.get(ending[-2:]) or lengths.get(ending[-1:], ()):
+            start = upto - length
+            if start < 0:
+                break
+            token = ids.get(word[start:upto] + end)
+            if token is not None:
+                if not start:
+                    return word[:upto] + end
+                pair = ids[last[start]] << 32 | token
+                fits = follows.get(pair)
+                if fits is None:
+                    fits = follows[pair] = self.may_follow(last[start], word[start:upto] + end)
+                if fits:
+                    return word[start:upto] + end
         raise ValueError(f"the vocabulary does not cover {word!r}")
 
     def encode_words(self, words: Iterable[str]) -> None:
@@ -150,8 +155,8 @@ class TrieEncoder:
 
     def pieces(self, chunk: str) -> list[str | int]:
         """The words of ``chunk`` in the byte-level alphabet, and the ids of special tokens in it."""
-        if chunk.isascii() and chunk.isalpha():
-            return [chunk.lower()]
+        if chunk.isascii() and chunk.isprintable() and "<|" not in chunk:
+            return [chunk.lower()] if chunk.isalpha() else self.plain.findall(chunk.lower())
         found: list[str | int] = []
         for part in self.split_special.split(chunk):
             if part in self.special:
