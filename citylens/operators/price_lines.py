@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citylens.functions.lines import file_date, is_valid_line, parsed_columns, utc_date
+from citylens.functions.numeric import exact_mean, price_total
 from citylens.operators.joins import sized_broadcast
 from citylens.operators.price_stats import price_stat_sql, price_summary, rounded_stats
 
@@ -185,3 +186,60 @@ def watchlist_monthly_prices(lines: DataFrame, watchlist: DataFrame) -> DataFram
               .join(ids, "product_id", "left_semi"))
     summary = price_summary(parsed, ["product_id", "delivery_month"])
     return rounded_stats(summary, ["product_id", "delivery_month"], with_count=True)
+
+
+REPORT_SETTLING_TIME_SQL = f"""
+WITH o AS (
+  SELECT TRY_CAST(trim(parts[2], ' ') AS BIGINT) AS product_id, CAST(TRY_CAST(trim(parts[3], ' ') AS DOUBLE) AS DECIMAL(38,6)) AS price,
+         try_strptime(regexp_extract(file_name, 'rs_price_([0-9]{{8}})', 1), '%Y%m%d')::DATE AS file_date,
+         CAST(timezone('UTC', received_at) AS DATE) - file_date AS days_late
+  FROM ({LINE_CHECK_SQL}) WHERE valid AND file_date IS NOT NULL AND product_id IN (SELECT product_id FROM products_for_stat)),
+w AS (SELECT DISTINCT days_late AS wait_days FROM o),
+f AS (
+  SELECT wait_days, product_id, date_trunc('month', file_date) AS month, count(*) AS n_all, count(*) FILTER (WHERE days_late <= wait_days) AS n,
+         CAST(sum(price) * 1000000 AS HUGEINT) AS units_all,
+         CAST(coalesce(sum(price) FILTER (WHERE days_late <= wait_days), 0) * 1000000 AS HUGEINT) AS units
+  FROM w CROSS JOIN o GROUP BY 1, 2, 3),
+m AS (SELECT *, (2 * units_all + n_all * 10000) // (2 * n_all * 10000) AS final,
+             CASE WHEN n > 0 THEN (2 * units + n * 10000) // (2 * n * 10000) END AS landed FROM f)
+SELECT wait_days::INT AS wait_days, sum(n)::BIGINT AS landed_cnt, sum(n) / sum(n_all) AS landed_share,
+       count(*) FILTER (WHERE landed = final)::BIGINT AS settled_cnt, (max(abs(landed - final)) / 100.0)::DOUBLE AS largest_change
+FROM m GROUP BY 1
+"""
+
+
+def report_settling_time(lines: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """For each number of days to wait for late lines: how many watchlist prices have landed, and how final the means are.
+
+    A figure is the mean price of a watchlist product over a month of delivery dates,
+    rounded as in report 1.  ``settled_cnt`` counts the figures that later lines leave as they are, and
+    ``largest_change`` is the most that one of the others still moves.
+
+    The lines are summed up once per figure and days late.  What follows works on that table, which
+    is bounded by the watchlist, the months and the days late.
+    """
+    ids = sized_broadcast(watchlist.where(F.col("product_id").isNotNull()).select("product_id").distinct())
+    date = file_date("file_name")
+    figure = ["product_id", "month"]
+    parts = (lines.where(is_valid_line("line")).where(date.isNotNull())
+             .select(*parsed_columns("line"), F.trunc(date, "month").alias("month"),
+                     F.datediff(utc_date("received_at"), date).alias("wait_days"))
+             .join(ids, "product_id", "left_semi").groupBy(*figure, "wait_days")
+             .agg(F.count("*").alias("n"), price_total("price").alias("total")).checkpoint())
+    by_wait = Window.orderBy("wait_days")
+    waits = (parts.groupBy("wait_days").agg(F.sum("n").alias("n"))
+             .select("wait_days", F.row_number().over(by_wait).alias("step"), F.sum("n").over(by_wait).alias("landed_cnt"),
+                     F.sum("n").over(Window.partitionBy()).alias("all_cnt")).checkpoint())
+    so_far = Window.partitionBy(*figure).orderBy("wait_days").rowsBetween(Window.unboundedPreceding, 0)
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    landed = F.struct(*[F.sum(f"total.{c}").over(so_far).alias(c) for c in ("exact", "exact_cnt", "approx")])
+    means = (parts.select(*figure, "wait_days", landed.alias("landed"), F.sum("n").over(so_far).alias("landed_n"))
+             .select(*figure, "wait_days", exact_mean(F.col("landed"), F.col("landed_n")).alias("mean"))
+             .withColumn("change", F.round(F.abs(F.col("mean") - F.last("mean").over(whole)), 2)))
+    # A mean holds from its own step up to the one at which more lines of its figure land.
+    steps = means.join(F.broadcast(waits.select("wait_days", "step")), "wait_days")
+    until = F.coalesce(F.lead("step").over(Window.partitionBy(*figure).orderBy("step")) - 1, F.lit(waits.count()))
+    held = steps.withColumn("until", until).select("change", F.explode(F.sequence("step", "until")).alias("step")).groupBy("step").agg(
+        F.count_if(F.col("change") == 0).alias("settled_cnt"), F.max("change").alias("largest_change"))
+    return waits.join(held, "step").select("wait_days", "landed_cnt", (F.col("landed_cnt") / F.col("all_cnt")).alias("landed_share"),
+                                           "settled_cnt", "largest_change")

@@ -22,11 +22,13 @@ from citylens.operators import models
 from citylens.operators import price_history as hist
 from citylens.operators import price_index as pidx
 from citylens.operators import price_lines as pl
+from citylens.operators import price_shifts
 from citylens.operators import price_stats as ps
 from citylens.operators import price_summaries as summ
 from citylens.operators import profiles as prof
 from citylens.operators import quality as qual
 from citylens.operators import ranking as rk
+from citylens.operators import similar_names
 from citylens.operators import sketches as sk
 from citylens.plans.reports import Reports, report_drift, run_all_reports, run_staged_reports
 from citylens.sources.reports import read_report, scratch_dir, write_report
@@ -440,6 +442,18 @@ def streaming_below_mean_alerts(spark: SparkSession, base_dir: str, work_dir: st
     return st.below_mean_alerts_stream(spark, prices, load_table(spark, base_dir, "products_for_stat"), work)
 
 
+def streaming_silent_cities(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """One alarm for each time that a city sends no prices for three whole days."""
+    work = work_dir or scratch_dir(spark, "stream_silent")
+    return st.silent_cities_stream(spark, st.table_stream(spark, base_dir, "price_lines"), work)
+
+
+def streaming_resent_lines(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Resent price lines, each with the first landing of its text in the thirty days before."""
+    work = work_dir or scratch_dir(spark, "stream_resent")
+    return st.resent_lines_stream(spark, st.table_stream(spark, base_dir, "price_lines"), work)
+
+
 def city_id_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Crosswalk ids grouped into linked components."""
     return graph.city_id_components(load_table(spark, base_dir, "rs_city"))
@@ -558,6 +572,21 @@ def city_assortment_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     return sk.city_assortment_overlap(_price(spark, base_dir))
 
 
+def price_level_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery dates on which the price level of a product shifts, with the size of each shift."""
+    return price_shifts.price_level_shifts(_lines(spark, base_dir))
+
+
+def report_settling_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How final the monthly watchlist means are after each number of days of waiting for late lines."""
+    return pl.report_settling_time(_lines(spark, base_dir), load_table(spark, base_dir, "products_for_stat"))
+
+
+def similar_product_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue entries under different ids whose names are nearly the same."""
+    return similar_names.similar_product_names(load_table(spark, base_dir, "product"))
+
+
 def watchlist_inflation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly price change of the watchlist and its chained index."""
     return hist.watchlist_inflation(_lines(spark, base_dir), load_table(spark, base_dir, "products_for_stat"))

@@ -18,6 +18,7 @@ from citylens.operators import price_summaries as summ
 from citylens.operators import profiles as prof
 from citylens.operators import quality as qual
 from citylens.operators import ranking as rk
+from citylens.operators import similar_names
 from citylens.operators import sketches as sk
 from citylens.plans import jobs
 from tests.conftest import assert_same_rows, data_dir
@@ -73,6 +74,8 @@ CASES = {
     "quarantine_price_lines": (jobs.quarantine_price_lines, pl.QUARANTINE_PRICE_LINES_SQL),
     "price_lines_file_summary": (jobs.price_lines_file_summary, pl.PRICE_LINES_FILE_SUMMARY_SQL),
     "late_price_lines": (jobs.late_price_lines, pl.LATE_PRICE_LINES_SQL),
+    "report_settling_time": (jobs.report_settling_time, pl.REPORT_SETTLING_TIME_SQL),
+    "similar_product_names": (jobs.similar_product_names, similar_names.SIMILAR_PRODUCT_NAMES_SQL),
     "refresh_price_stat_with_lines": (jobs.refresh_price_stat_with_lines, pl.REFRESH_PRICE_STAT_SQL),
     "users_by_country": (jobs.users_by_country, prof.USERS_BY_COUNTRY_SQL),
     "frequent_products": (jobs.frequent_products_approx, sk.FREQUENT_PRODUCTS_SQL),
