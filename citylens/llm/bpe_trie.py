@@ -18,6 +18,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from citylens.llm.batches import portions
 from citylens.llm.columns import read_table
 
 # Bounds on what a task remembers of earlier texts; beyond them it starts afresh.
-MAX_KEPT = 300_000
+MAX_KEPT = 450_000
 MAX_KEPT_PAIRS = 500_000
 LONG_CHUNK = 100
 
@@ -59,7 +60,7 @@ class TrieEncoder:
             letters = token.removesuffix(self.end)
             lengths[token[len(letters):]].setdefault(letters[-3:], set()).add(len(letters))
         # Shorter tokens may end there as well.
-        self.lengths = {end: {k: sorted(v.union(*(table.get(k[i:], ()) for i in range(1, len(k))))) for k, v in table.items()}
+        self.lengths = {end: {k: sorted(v.union(*(table.get(k[i:], ()) for i in range(1, len(k)))), reverse=True) for k, v in table.items()}
                         for end, table in lengths.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.strings = {i: t for t, i in (self.ids | self.special).items()}
@@ -77,7 +78,11 @@ class TrieEncoder:
     def forget(self) -> None:
         """Free what was kept of earlier texts."""
         self.follows: dict[int, bool] = {}
-        self.words: dict[str, bytes] = {}
+        self.forget_words()
+
+    def forget_words(self) -> None:
+        # Special tokens stand for themselves, by their ids.
+        self.words: dict[str | int, bytes] = {i: array("I", [i]).tobytes() for i in self.special.values()}
         self.known: dict[str, bytes] = {}
 
     def edge(self, token: str, side: int) -> list[tuple[str, float, float]]:
@@ -110,47 +115,59 @@ class TrieEncoder:
                         return False
         return True
 
-    def last_token(self, word: str, upto: int, last: list[str], end: str = "") -> str:
-        """The last token of the encoding of ``word[:upto]``, from those of the shorter prefixes.
+    def last_token(self, word: str, upto: int, last: list[str | None], end: str = "") -> str:
+        """The last token of the encoding of ``word[:upto]``, from those of the shorter prefixes that it asks for.
 
-        Encodings are unique, so the first token that fits is the one.
+        Encodings are unique, so the first token that fits is the one.  Long tokens are tried
+        first, as they leave the fewest prefixes to look into.
         """
         ids, follows, lengths = self.ids, self.follows, self.lengths[end]
         ending = word[upto - 3 if upto > 3 else 0:upto]
         for length in lengths.get(ending) or lengths.get(ending[-2:]) or lengths.get(ending[-1:], ()):
             start = upto - length
             if start < 0:
-                break
-            token = ids.get(word[start:upto] + end)
+                continue
+            found = word[start:upto] + end
+            token = ids.get(found)
             if token is not None:
                 if not start:
-                    return word[:upto] + end
-                pair = ids[last[start]] << 32 | token
+                    return found
+                before = last[start]
+                if before is None:
+                    before = last[start] = self.last_token(word, start, last)
+                pair = ids[before] << 32 | token
                 fits = follows.get(pair)
                 if fits is None:
-                    fits = follows[pair] = self.may_follow(last[start], word[start:upto] + end)
+                    fits = follows[pair] = self.may_follow(before, found)
                 if fits:
-                    return word[start:upto] + end
+                    return found
         raise ValueError(f"the vocabulary does not cover {word!r}")
 
     def encode_words(self, words: Iterable[str]) -> None:
         """Put the ids of ``words`` (in the byte-level alphabet) among the known ones, walking their trie depth first."""
-        before, last = "", [""]
+        ids, end = self.ids, self.end
+        before: str = ""
+        last: list[str | None] = [""]
         for word in sorted(words):
-            shared = 0
+            size, shared = len(word), 0
             for a, b in zip(before, word):
                 if a != b:
                     break
                 shared += 1
             del last[shared + 1:]
-            for upto in range(len(last), len(word)):
-                last.append(self.last_token(word, upto, last))
-            tokens = [self.last_token(word, len(word), last, self.end)]
-            at = len(word) - len(tokens[0]) + len(self.end)
+            last += [None] * (size - len(last))
+            if size > LONG_CHUNK:
+                # In order, so that no prefix has to ask for many others in turn.
+                for upto in range(1, size):
+                    last[upto] = last[upto] or self.last_token(word, upto, last)
+            token = self.last_token(word, size, last, end)
+            tokens, at = [ids[token]], size - len(token) + len(end)
             while at:
-                tokens.append(last[at])
-                at -= len(last[at])
-            self.words[word] = array("I", [self.ids[t] for t in reversed(tokens)]).tobytes()
+                token = last[at]
+                tokens.append(ids[token])
+                at -= len(token)
+            tokens.reverse()
+            self.words[word] = array("I", tokens).tobytes()
             before = word[:len(last) - 1]
 
     def pieces(self, chunk: str) -> list[str | int]:
@@ -168,14 +185,15 @@ class TrieEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers; special tokens in a text keep their own ids."""
         if len(self.known) > MAX_KEPT or len(self.words) > MAX_KEPT:
-            self.known, self.words = {}, {}
+            self.forget_words()
         if len(self.follows) > MAX_KEPT_PAIRS:
             self.follows = {}
         parts = [chunks(text) for text in texts]
         new = {c: self.pieces(c) for c in set().union(*parts) - self.known.keys()}
-        self.encode_words({w for p in new.values() for w in p if isinstance(w, str)} - self.words.keys())
+        self.encode_words(set(chain.from_iterable(new.values())) - self.words.keys())
+        ids_of = self.words.__getitem__
         for chunk, found in new.items():
-            self.known[chunk] = b"".join([self.words[w] if isinstance(w, str) else array("I", [w]).tobytes() for w in found])
+            self.known[chunk] = ids_of(found[0]) if len(found) == 1 else b"".join(map(ids_of, found))
         encoded = [b"".join(map(self.known.__getitem__, p)) for p in parts]
         for chunk in new:
             if len(chunk) > LONG_CHUNK:
