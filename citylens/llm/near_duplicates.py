@@ -303,7 +303,10 @@ def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
         others = F.filter("bands", lambda b: b != F.col("band"))
         both = F.transform(others, lambda b: F.xxhash64(F.least(b, "band"), F.greatest(b, "band")))
         banded = large.join(sets.select("id", "bands"), "id").select("id", F.explode(both).alias("band")).distinct()
-    return functools.reduce(DataFrame.unionByName, links)
+    # A set may have a link for every band: its partners are linked through the least of them instead, mostly the same one.
+    partners = functools.reduce(DataFrame.unionByName, links).groupBy("y").agg(F.collect_set("x").alias("xs"))
+    return (partners.select(F.array_min("xs").alias("x"), F.explode(F.array_append("xs", F.col("y"))).alias("y"))
+            .where("x != y").distinct())
 
 
 def _links(texts: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
