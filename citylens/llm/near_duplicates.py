@@ -10,7 +10,7 @@ Copies never meet in pairs: equal shingle sets are one node, and the members of
 band are first compared only with its least one.  Where all look alike they are
 connected already.  In every other band all members are searched for links, in
 tasks of bounded size that pass by what they have connected.  Where a common passage
-fills a band with thousands of texts, only those that share a second one are searched.
+fills bands with more texts than a task compares, only those that share two are searched.
 """
 
 from __future__ import annotations
@@ -36,12 +36,12 @@ WIDTHS, SMALL_SET = (5, 15, 42), 64
 DEVIATIONS = 4.5
 # Registers that rule out most pairs before all are compared.
 HEAD = 32
-# Members of a band without a common likeness from which on two bands have to agree.
-LARGE_BAND = 1_000
 # Members of a band, and documents of a group, that are compared in one task; more of them are compared part by part.
 BAND_ROWS = GROUP_ROWS = 20_000
-# Characters of a long text that are cut into words at once.
-PIECE_CHARS = 1_000_000
+# Members of a band without a common likeness from which on two bands have to agree.
+LARGE_BAND = BAND_ROWS
+# Characters that are cut into words at once.  The arrays for many more outgrow the processor's cache.
+PIECE_CHARS = 200_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -101,24 +101,26 @@ def shingle_sets(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
     words, counts = text_words(texts)
     first = np.cumsum(counts) - counts
     factors = mixed(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
-    text = np.repeat(np.arange(len(texts)), counts)
     padded = np.concatenate((words, np.zeros(size, np.uint64)))
     whole = np.zeros(len(words), np.uint64)
     for i, f in enumerate(factors):
         whole += padded[i:i + len(words)] * f
     left = np.repeat(first + counts, counts) - np.arange(len(words))
-    keep = left >= size
-    hashes, owner = [mixed(whole[keep])], [text[keep]]
+    # A text has a shingle for each word that enough others follow; a shorter one has one in all.
+    sizes = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
+    t = np.repeat(np.arange(len(texts)), sizes)
+    ends = np.cumsum(sizes)
+    h = np.empty(len(t), np.uint64)
+    h[counts[t] >= size] = mixed(whole[left >= size])
     for n in range(1, size):
         short = np.flatnonzero(counts == n)
         total = np.full(len(short), n, np.uint64)
         for i in range(n):
             total += words[first[short] + i] * factors[i]
-        hashes.append(mixed(total))
-        owner.append(short)
-    h, t = np.concatenate(hashes), np.concatenate(owner)
-    order = np.lexsort((h, t))
-    h, t = h[order], t[order]
+        h[ends[short] - 1] = mixed(total)
+    # Sorting text by text is several times faster than sorting by text and hash.
+    for start, end in zip((ends - sizes).tolist(), ends.tolist(), strict=True):
+        h[start:end].sort()
     new = np.ones(len(h), bool)
     new[1:] = (h[1:] != h[:-1]) | (t[1:] != t[:-1])
     return h[new], np.bincount(t[new], minlength=len(texts))
@@ -239,7 +241,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for part in portions(batch):
+            for part in portions(batch, PIECE_CHARS):
                 hashes, counts = shingle_sets(part, size)
                 ends = np.cumsum(counts)
                 prints = []
@@ -299,10 +301,10 @@ def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
         links += [pairs, found]
         if last or large.isEmpty():
             break
-        # Two sets that are near enough share several bands, so members that share only this one need not meet.
-        others = F.filter("bands", lambda b: b != F.col("band"))
-        both = F.transform(others, lambda b: F.xxhash64(F.least(b, "band"), F.greatest(b, "band")))
-        banded = large.join(sets.select("id", "bands"), "id").select("id", F.explode(both).alias("band")).distinct()
+        # Two sets that are near enough share several bands.  If none of them is searched above, all are large: two must agree.
+        pairs_of = F.flatten(F.transform("bands", lambda b: F.transform(
+            F.filter("bands", lambda c: c > b), lambda c: F.xxhash64(b, c))))
+        banded = large.groupBy("id").agg(F.collect_set("band").alias("bands")).select("id", F.explode(pairs_of).alias("band"))
     # A set may have a link for every band: its partners are linked through the least of them instead, mostly the same one.
     partners = functools.reduce(DataFrame.unionByName, links).groupBy("y").agg(F.collect_set("x").alias("xs"))
     return (partners.select(F.array_min("xs").alias("x"), F.explode(F.array_append("xs", F.col("y"))).alias("y"))
@@ -313,7 +315,7 @@ def _links(texts: DataFrame, groups: DataFrame, size: int, percent: int) -> Data
     """Links ``id``, ``to`` that connect what whole shingle sets connect within each group."""
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("id").sort_values("id")
-        parts = [shingle_sets(part, size) for part in portions(rows["text"])]
+        parts = [shingle_sets(part, size) for part in portions(rows["text"], PIECE_CHARS)]
         label = connected(np.concatenate([h for h, _ in parts]), np.concatenate([c for _, c in parts]), percent)
         ids = rows["id"].to_numpy()
         return pd.DataFrame({"id": ids, "to": ids[label]})[(label >= 0) & (ids[label] != ids)]
