@@ -30,6 +30,7 @@ from citylens.operators import quality as qual
 from citylens.operators import ranking as rk
 from citylens.operators import similar_names
 from citylens.operators import sketches as sk
+from citylens.plans.backfill import monthly_reports
 from citylens.plans.reports import Reports, report_drift, run_all_reports, run_staged_reports
 from citylens.sources.reports import read_report, scratch_dir, write_report
 from citylens.sources.tables import Tables, load_table, scan_countries
@@ -93,11 +94,24 @@ def reports_from_text_files(spark: SparkSession, base_dir: str, out_dir: str | N
 
     Here ``<base_dir>/<name>`` is the headerless text file of table ``name``, or a folder of such files.
     """
-    names = ("price", "products_for_stat", "city", "product", "rs_city", "demography")
-    t = Tables.from_delimited(spark, {name: f"{base_dir.rstrip('/')}/{name}" for name in names})
+    t = Tables.from_delimited(spark, _delivered(base_dir))
     return run_all_reports(t, out_dir or scratch_dir(spark, "reports"), as_of).product_stat
 
 
+def monthly_reports_backfill(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All three reports for every month of delivered price files, resumable; returns report 3's rows by month.
+
+    The text files are those of :func:`reports_from_text_files`.
+    """
+    return monthly_reports(spark, _delivered(base_dir), out_dir or scratch_dir(spark, "monthly"))
+
+
+def _delivered(base_dir: str) -> dict[str, str]:
+    """Where the delivered text of each table lies."""
+    names = ("price", "products_for_stat", "city", "product", "rs_city", "demography")
+    return {name: f"{base_dir.rstrip('/')}/{name}" for name in names}
+
+
 def country_names_from_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """One clean name per country id, from the delivered comma-separated file or folder ``<base_dir>/countries``."""
     return prof.country_names(scan_countries(spark, f"{base_dir.rstrip('/')}/countries"))

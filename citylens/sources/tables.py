@@ -85,8 +85,8 @@ def scan_watchlist(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, "products_for_stat")
 
 
-def scan_prices(spark: SparkSession, path: str) -> DataFrame:
-    """';'-separated price observations ``city_id;product_id;price`` from a file or all files below a folder.
+def scan_prices(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """';'-separated price observations ``city_id;product_id;price`` from files or all files below a folder.
 
     A field that is missing or no number is NULL and the line's other fields still
     count.  A byte-order mark that opens a line is dropped, and so are further fields.
