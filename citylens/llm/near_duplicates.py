@@ -10,12 +10,12 @@ Copies never meet in pairs: equal shingle sets are one node, and the members of
 band are first compared only with its least one.  Where all look alike they are
 connected already.  In every other band all members are searched for links, in
 tasks of bounded size that pass by what they have connected.  Where a common passage
-fills bands with more texts than a task compares, only those that share two are searched.
+fills bands with more texts than a task compares, texts meet those of about their own size, part by part.
 """
 
 from __future__ import annotations
 
-import functools
+import math
 import re
 from collections.abc import Iterator
 
@@ -38,7 +38,7 @@ DEVIATIONS = 4.5
 HEAD = 32
 # Members of a band, and documents of a group, that are compared in one task; more of them are compared part by part.
 BAND_ROWS = GROUP_ROWS = 20_000
-# Members of a band without a common likeness from which on two bands have to agree.
+# Members of a band without a common likeness from which on they are dealt by the sizes of their sets.
 LARGE_BAND = BAND_ROWS
 # Characters that are cut into words at once.  The arrays for many more outgrow the processor's cache.
 PIECE_CHARS = 200_000
@@ -283,30 +283,22 @@ def _possible_links(sets: DataFrame, percent: int) -> DataFrame:
         return pd.DataFrame({"x": ids[label], "y": ids})[ids[label] != ids]
 
     registers = sets.select("id", "registers")
-    banded = sets.select("id", F.explode("bands").alias("band"))
-    links, large = [], None
-    for last in (False, True):
-        least = banded.groupBy("band").agg(F.min("id").alias("x"), F.count("*").alias("n")).where("n > 1")
-        members = banded.join(least, "band").select("band", "n", "x", F.col("id").alias("y")).checkpoint()
-        pairs = (members.where("x != y").select("x", "y").distinct()
-                 .join(registers.toDF("x", "rx"), "x").join(registers.toDF("y", "ry"), "y")
-                 .where(alike("rx", "ry")).select("x", "y").checkpoint())
-        apart = members.where("x != y").join(pairs, ["x", "y"], "left_anti").select("band").distinct()
-        unsettled = members.join(apart, "band", "left_semi").select(F.col("y").alias("id"), "band", "n")
-        if not last:
-            large = unsettled.where(F.col("n") > LARGE_BAND)
-            unsettled = unsettled.where(F.col("n") <= LARGE_BAND)
-        found = (_in_parts(unsettled.drop("n"), "band", BAND_ROWS).join(registers, "id")
-                 .groupBy("band", "p", "q").applyInPandas(search, "x long, y long"))
-        links += [pairs, found]
-        if last or large.isEmpty():
-            break
-        # Two sets that are near enough share several bands.  If none of them is searched above, all are large: two must agree.
-        pairs_of = F.flatten(F.transform("bands", lambda b: F.transform(
-            F.filter("bands", lambda c: c > b), lambda c: F.xxhash64(b, c))))
-        banded = large.groupBy("id").agg(F.collect_set("band").alias("bands")).select("id", F.explode(pairs_of).alias("band"))
+    banded = sets.select("id", F.explode("bands").alias("band"), "n")
+    least = banded.groupBy("band").agg(F.min("id").alias("x"), F.count("*").alias("held")).where("held > 1")
+    members = banded.join(least, "band").select("band", "held", "x", F.col("id").alias("y"), "n").checkpoint()
+    pairs = (members.where("x != y").select("x", "y").distinct()
+             .join(registers.toDF("x", "rx"), "x").join(registers.toDF("y", "ry"), "y")
+             .where(alike("rx", "ry")).select("x", "y").checkpoint())
+    apart = members.where("x != y").join(pairs, ["x", "y"], "left_anti").select("band").distinct()
+    # Linked sets differ in size by less than one step, so each meets those of its own step and of both beside it.
+    step = F.floor(F.ln("n") / (math.log(100 / percent) + 1e-9))
+    steps = F.when(F.col("held") > LARGE_BAND, F.array(step, step + 1)).otherwise(F.array(F.lit(0).cast("long")))
+    unsettled = (members.join(apart, "band", "left_semi").select(F.col("y").alias("id"), "band", F.explode(steps).alias("step"))
+                 .select("id", F.xxhash64("band", "step").alias("band")))
+    found = (_in_parts(unsettled, "band", BAND_ROWS).join(registers, "id")
+             .groupBy("band", "p", "q").applyInPandas(search, "x long, y long"))
     # A set may have a link for every band: its partners are linked through the least of them instead, mostly the same one.
-    partners = functools.reduce(DataFrame.unionByName, links).groupBy("y").agg(F.collect_set("x").alias("xs"))
+    partners = pairs.unionByName(found).groupBy("y").agg(F.collect_set("x").alias("xs"))
     return (partners.select(F.array_min("xs").alias("x"), F.explode(F.array_append("xs", F.col("y"))).alias("y"))
             .where("x != y").distinct())
 

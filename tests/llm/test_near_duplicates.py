@@ -85,6 +85,18 @@ def test_copies_inside_a_large_family_meet(spark, monkeypatch, large):
     assert all(got[i] == i - i % 2 for i in range(len(texts)))
 
 
+def test_sets_that_share_only_one_large_band_meet(spark, monkeypatch):
+    monkeypatch.setattr(nd, "LARGE_BAND", 20)
+    rng, rows = np.random.default_rng(3), []
+    # Made-up registers: those of each pair differ in few places, and all sets share one band.
+    for i in range(0, 60, 2):
+        regs = rng.integers(1, 2**16, nd.REGISTERS).astype(np.uint16)
+        near = np.where(np.arange(nd.REGISTERS) < 10, regs ^ 1, regs)
+        rows += [(i, 100 + 50 * i, regs.tobytes(), [7]), (i + 1, 90 + 45 * i, near.tobytes(), [7])]
+    links = nd._possible_links(spark.createDataFrame(rows, "id long, n long, registers binary, bands array<long>"), 85)
+    assert {tuple(sorted(r)) for r in links.collect()} == {(i, i + 1) for i in range(0, 60, 2)}
+
+
 def test_registers_estimate_similarity():
     texts = [" ".join(f"w{i}" for i in range(a, a + 1000)) for a in (0, 250)]
     hashes, counts = nd.shingle_sets(texts, 1)
