@@ -21,6 +21,7 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -173,6 +174,8 @@ class TrieEncoder:
     def pieces(self, chunk: str) -> list[str | int]:
         """The words of ``chunk`` in the byte-level alphabet, and the ids of special tokens in it."""
         if chunk.isascii() and chunk.isprintable() and "<|" not in chunk:
+            if chunk.islower() and chunk.isalpha():
+                return [chunk]
             return [chunk.lower()] if chunk.isalpha() else self.plain.findall(chunk.lower())
         found: list[str | int] = []
         for part in self.split_special.split(chunk):
@@ -216,6 +219,17 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def encode_batches(path: str, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The ids of all texts of ``batches`` in order, by portions: those of a whole batch take more memory than the vocabulary."""
+    encoder = encoder_of(path)
+    try:
+        for batch in batches:
+            for part in portions(x.as_py() for x in batch):
+                yield pa.array(encoder.encode(part), pa.binary())
+    finally:
+        encoder.forget()
+
+
 def encode_documents(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids``, the ids of ``text`` as little-endian unsigned 32-bit integers.
 
@@ -223,14 +237,9 @@ def encode_documents(docs: DataFrame, path: str, text: str = "text") -> DataFram
     empty texts have no ids.  Rows are encoded one by one and never split, and a
     column of that name is replaced.
     """
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = encoder_of(path)
-        try:
-            for batch in batches:
-                yield pd.Series([ids for part in portions(batch) for ids in encoder.encode(part)], dtype=object)
-        finally:
-            encoder.forget()
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from encode_batches(path, batches)
 
     return docs.withColumn("token_ids", encode(F.col(text)))
 

@@ -1,9 +1,10 @@
 import random
 from array import array
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from citylens.llm.bpe_trie import decode_documents, encode_documents, encoder_of, vocabulary_path
+from citylens.llm.bpe_trie import decode_documents, encode_batches, encode_documents, encoder_of, vocabulary_path
 from tests.llm.rows import SENTENCE, documents, odd_documents
 
 # Made-up texts with special tokens, contractions, scripts without spaces, marks and control characters.
@@ -36,3 +37,10 @@ def test_odd_rows(spark):
     rows = encode_documents(docs, vocabulary_path()).collect()
     assert len(rows) == docs.count() and {len(r.token_ids) for r in rows if r.doc_id in (2, 3, 4)} == {0}
     assert encode_documents(docs.limit(0), vocabulary_path()).count() == 0
+
+
+def test_ids_leave_a_large_batch_by_portions():
+    texts = [f"{SENTENCE} {i} " * 3000 for i in range(12)] + [None, ""]
+    parts = list(encode_batches(vocabulary_path(), iter([pa.array(texts)])))
+    assert [len(p) for p in parts] == [3, 3, 3, 5]
+    assert [x for p in parts for x in p.to_pylist()] == [encoder_of(vocabulary_path()).encode([t or ""])[0] for t in texts]
