@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,19 +41,27 @@ def lower_ascii(text: str) -> str:
     return text.encode("utf-8", "replace").lower().decode("utf-8")
 
 
+def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``word`` and ``n`` of the texts in the first column of ``batches``, in parts that repeat words.
+
+    Texts leave a batch one at a time, so that it is not held twice.
+    """
+    def table(seen: Counter[str]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+
+    seen: Counter[str] = Counter()
+    for batch in batches:
+        for value in batch.column(0):
+            seen.update(WORD.findall(lower_ascii(value.as_py() or "")))
+            if len(seen) > MAX_COUNTED:
+                yield table(seen)
+                seen.clear()
+    yield table(seen)
+
+
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     """``word`` and ``n``: how often each run of the letters A-Z, a-z and U+00C0 to U+00FF occurs, with A-Z as a-z."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[str] = Counter()
-        for batch in batches:
-            for value in batch["text"]:
-                seen.update(WORD.findall(lower_ascii(value or "")))
-                if len(seen) > MAX_COUNTED:
-                    yield pd.DataFrame({"word": list(seen), "n": list(seen.values())}, dtype=object)
-                    seen.clear()
-        yield pd.DataFrame({"word": list(seen), "n": list(seen.values())}, dtype=object)
-
-    return (docs.select(F.col(text).alias("text")).mapInPandas(count, "word string, n long")
+    return (docs.select(F.col(text).alias("text")).mapInArrow(count_batches, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 

@@ -1,8 +1,10 @@
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from citylens.llm import spelling
@@ -73,3 +75,13 @@ def test_odd_rows(spark):
     assert [tuple(r) for r in spelling.spelling_variants(docs, letters=5, occurrences=2003).collect() if r.word == "quick"] == [
         ("quick", None, "quick", 2003, 0, None)]
     assert spelling.spelling_variants(docs.limit(0)).count() == 0
+
+
+def test_counting_holds_one_text_of_a_batch_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"text": ["straw berry " * 40_000] * 60})
+    tracemalloc.start()
+    parts = list(spelling.count_batches(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [p.to_pydict() for p in parts] == [{"word": ["straw", "berry"], "n": [2_400_000] * 2}]
+    assert peak < batch.nbytes / 2
